@@ -1,0 +1,21 @@
+"""Joins against small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest dimension table (rows) that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``facts`` to ``dim``, broadcasting ``dim`` when it is proven small.
+
+    The row count of ``dim`` is measured first (dimension tables such as the
+    class dictionary are tiny, so this is cheap); above ``max_rows`` the join
+    falls back to a shuffle join and lets adaptive execution pick the side.
+    """
+    if dim.count() <= max_rows:
+        dim = F.broadcast(dim)
+    return facts.join(dim, on, how)
