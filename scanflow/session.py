@@ -49,7 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "the driver and all executors")
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/scanflow/rdd-checkpoints")
+    return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
