@@ -16,16 +16,27 @@ ROWS_PER_TRAINING_PARTITION = 50_000
 
 
 def forest_pipeline(extractor=None, num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH,
-                    seed: int = 42, label_col: str = "label") -> Pipeline:
-    """Descriptor stage, vector conversion and a forest with sqrt(d) features per split."""
+                    seed: int = 42, label_col: str = "label",
+                    features_only: bool = False) -> Pipeline:
+    """Descriptor stage, vector conversion and a forest with sqrt(d) features per split.
+
+    With ``features_only`` the pipeline starts from an existing ``features``
+    column (a stored feature table); :func:`with_extractor` puts the
+    descriptor stage back in front of the fitted model before it is saved.
+    """
     extractor = extractor or DescriptorExtractor()
     forest = RandomForestClassifier(
         featuresCol="features_vec", labelCol=label_col, predictionCol="prediction_d",
         probabilityCol="probability", rawPredictionCol="raw_prediction",
         numTrees=num_trees, maxDepth=max_depth, seed=seed,
         featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[extractor, ArrayToVector(inputCol=extractor.getOutputCol(),
-                                                     outputCol="features_vec"), forest])
+    to_vec = ArrayToVector(inputCol=extractor.getOutputCol(), outputCol="features_vec")
+    return Pipeline(stages=[to_vec, forest] if features_only else [extractor, to_vec, forest])
+
+
+def with_extractor(model: PipelineModel, extractor) -> PipelineModel:
+    """A features-only model with its descriptor stage in front."""
+    return PipelineModel(stages=[extractor, *model.stages])
 
 
 def stable_partitions(df: DataFrame, keys, rows: int | None = None,

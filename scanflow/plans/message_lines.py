@@ -64,3 +64,29 @@ def one_class_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("label").alias("label"), F.max("label").alias("_max"),
         F.count(F.lit(1)).alias("n_records"))
         .where(F.col("label") == F.col("_max")).select("offset", "label", "n_records"))
+
+
+def _descriptors(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
+    from scanflow.operators.descriptors import DescriptorExtractor
+    return DescriptorExtractor(method=method).transform(
+        records_to_images(spark, data_dir)).select("offset", "slot", "label", "features")
+
+
+def hog_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-histogram descriptor (324 values) of every valid record."""
+    return _descriptors(spark, data_dir, "hog")
+
+
+def lbp_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniform local-binary-pattern histogram (9 values) of every valid record."""
+    return _descriptors(spark, data_dir, "lbp")
+
+
+def glcm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-occurrence statistics (24 values) of every valid record."""
+    return _descriptors(spark, data_dir, "glcm")
+
+
+def gabor_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gabor filter-bank means and variances (32 values) of every valid record."""
+    return _descriptors(spark, data_dir, "gabor")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,9 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the driver and all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "the driver and all executors")
+        # Local mode: driver and executors share one machine, so a fresh
+        # local folder is as shared as any.
+        root = tempfile.mkdtemp(prefix="scanflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/scanflow/rdd-checkpoints")
