@@ -9,6 +9,7 @@ from scanflow.sources import image_tree as tree
 from scanflow.sources.images import image_validate as validate_files
 from scanflow.sources.images import decode_images, split_decoded
 from scanflow.functions import pixels as px
+from scanflow.operators.descriptors import resize_images
 from scanflow.sources.tables import read_table
 
 
@@ -132,14 +133,14 @@ def to_gray(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resize_nearest(spark: SparkSession, data_dir: str, out_h: int = 32,
                    out_w: int = 32) -> DataFrame:
-    return image_load(spark, data_dir).select(
-        "path", px.resize_nearest("pixels", "height", "width", out_h, out_w).alias("pixels"))
+    return resize_images(image_load(spark, data_dir), out_h, out_w, "nearest").select(
+        "path", "pixels")
 
 
 def resize_bilinear(spark: SparkSession, data_dir: str, out_h: int = 32,
                     out_w: int = 32) -> DataFrame:
-    return image_load(spark, data_dir).select(
-        "path", px.resize_bilinear("pixels", "height", "width", out_h, out_w).alias("pixels"))
+    return resize_images(image_load(spark, data_dir), out_h, out_w, "bilinear").select(
+        "path", "pixels")
 
 
 def to_channels_first(spark: SparkSession, data_dir: str) -> DataFrame:
