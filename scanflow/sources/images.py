@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from scanflow.session import ship_package
 from scanflow.sources.png import PngError, decode_png
 
 DECODED_SCHEMA = T.StructType([
@@ -86,6 +87,7 @@ def decode_images(files: DataFrame, want_pixels: bool = True,
     or ``corrupt``, and null image columns. ``channel_order="bgr"`` gives
     blue-green-red pixels, the order OpenCV-style consumers expect.
     """
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(
         _decode_batches(want_pixels, channel_order), DECODED_SCHEMA)
 
