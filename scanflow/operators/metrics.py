@@ -26,8 +26,10 @@ def dedupe_records(log: DataFrame, key: str = "pred_id") -> DataFrame:
 def scored_records(log: DataFrame, keys=(), key: str = "pred_id") -> DataFrame:
     """Deduplicated records with both a label and a prediction."""
     cols = list(dict.fromkeys([key, *keys, "label", "prediction"]))
-    return (dedupe_records(log.select(*cols), key)
-            .where(F.col("label").isNotNull() & F.col("prediction").isNotNull()))
+    # Copies of a record are exact, so filtering first is the same result and
+    # keeps unscored rows out of the dedup shuffle.
+    scored = log.select(*cols).where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    return dedupe_records(scored, key)
 
 
 def confusion_counts(records: DataFrame, keys=()) -> DataFrame:
