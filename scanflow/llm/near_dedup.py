@@ -6,13 +6,14 @@ form: its count of leading zeros and the ``MANTISSA`` bits after them. Registers
 that no shingle falls into borrow from others in a fixed order. Groups of
 ``ROWS`` registers (bands) bring documents together that may be similar.
 
-Documents with equal sets are treated as one from the start. Within a band's
-bucket, members are compared with a few of them (hubs) instead of all with all,
-and only if links found so far do not join them yet; buckets that still hold
-separate documents get more hubs in each round until every pair in them has
-been compared or joined. A pair whose estimated similarity, corrected for
-registers that agree by chance, is clearly too low is dropped; all others are
-checked on their full sets of shingles.
+Documents with equal sets are treated as one from the start. The members of a
+band's bucket are first compared with one, then with a few of them (hubs): most
+groups are joined by that. What remains are buckets whose members are still
+separate. Small ones compare all that is separate; large ones do so in blocks
+of bounded size, each of which intersects its sets in one task and returns only
+links. So every pair that shares a bucket is compared or joined by others. A
+pair whose estimated similarity, corrected for registers that agree by chance,
+is clearly too low is dropped; all others are checked on their full sets.
 
 At a similarity of exactly 0.8, the chance that no band brings a pair together
 is about 5 in 100 million.
@@ -35,8 +36,12 @@ ROWS = 4
 MANTISSA = 10
 # Two different minimums agree in leading zeros with chance 1/3 and in the mantissa with 2^-10.
 CHANCE = 1 / 3 / 2 ** MANTISSA
-# Hubs per bucket in the first full round, and how much more each round compares.
-HUBS = 16
+# Hubs that the members of each bucket are compared with before what is separate is.
+HUBS = 4
+# Larger buckets are compared in blocks of at most so many documents and shingles.
+SMALL_BUCKET = 32
+BLOCK_ROWS = 2_048
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_hashes(text: str, size: int):
@@ -134,6 +139,32 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return made.join(wanted, "digest").select("node", "shingles").dropDuplicates(["node"])
 
 
+def similar_rows(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between separate components of one block, by intersecting all sets at once.
+
+    ``rows`` has ``node, component, main, shingles``. Rows of the ``main``
+    component are found by the others and do not search themselves.
+    """
+    import numpy as np
+
+    rows = rows.drop_duplicates("node").reset_index(drop=True)
+    sizes = rows["shingles"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(rows)), sizes)
+    values, column = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)
+    holders = owner[np.argsort(column, kind="stable")]
+    first = np.concatenate([[0], np.cumsum(np.bincount(column, minlength=len(values)))])
+    ends = np.cumsum(sizes)
+    component = pd.factorize(rows["component"])[0]
+    found = []
+    for row in np.flatnonzero((rows["component"] != rows["main"]).to_numpy()):
+        own = column[ends[row] - sizes[row]:ends[row]]
+        common = np.bincount(np.concatenate([holders[first[c]:first[c + 1]] for c in own]),
+                             minlength=len(rows))
+        close = (100 * common >= percent * (sizes + sizes[row] - common)) & (component != component[row])
+        found += [(rows["node"][row], rows["node"][other]) for other in np.flatnonzero(close)]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
 class NearDuplicates:
     """Groups of similar documents; see the module's description."""
 
@@ -160,20 +191,24 @@ class NearDuplicates:
                   .where("members > 1"))
         return spread.join(shared, "bucket")
 
-    def _links(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs (``a, b``) that are similar enough, checked on their full sets."""
-        work, least = self.work, self.percent / 100
-        side = lambda c: self.nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"),
-                                           F.col("registers").alias(f"r_{c}"))
+    def _summary(self, name: str) -> DataFrame:
+        """``name`` (a node), its number of shingles and its registers, for ``_likely``."""
+        return self.nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
+                                 F.col("registers").alias(f"r_{name}"))
+
+    def _likely(self) -> F.Column:
+        """Whether ``a`` and ``b`` may be similar enough, by their sizes and registers."""
+        least, smaller, larger = self.percent / 100, F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
         agree = F.size(F.filter(F.zip_with("r_a", "r_b", lambda x, y: x == y), lambda same: same))
         share = (agree / REGISTERS - CHANCE) / (1 - CHANCE)
-        smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
         # Five standard errors; small sets fill few registers of their own.
         margin = 5 * F.sqrt(least * (1 - least) / F.least(smaller, F.lit(REGISTERS)))
-        likely = work.store(
-            pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-            .where((100 * smaller >= self.percent * larger) & (share >= least - margin))
-            .select("a", "b", "n_a", "n_b"), f"{name}-likely")
+        return F.when(100 * smaller >= self.percent * larger, share >= least - margin)
+
+    def _links(self, likely: DataFrame, name: str) -> DataFrame:
+        """The pairs (``a, b, n_a, n_b``) that are similar enough, checked on their full sets."""
+        work = self.work
+        likely = work.store(likely, f"{name}-likely")
         ends = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
         wanted = self.nodes.select("node", "digest").join(ends, "node", "left_semi")
         sets = work.store(full_sets(self.docs, work.store(wanted, f"{name}-wanted"), self.size),
@@ -190,36 +225,68 @@ class NearDuplicates:
         """``node, component`` for all nodes with a link."""
         work = self.work
         buckets = work.store(self._buckets(), "buckets")
+        # First, every node meets the least of its hubs, which similar nodes mostly share.
         nearest = (buckets.where("node <> hub").groupBy("node").agg(F.min("hub").alias("b"))
-                   .select(F.col("node").alias("a"), "b"))
-        links = self._links(nearest, "round-0")
+                   .withColumnRenamed("node", "a"))
+        links = self._links(nearest.join(self._summary("a"), "a").join(self._summary("b"), "b")
+                            .where(self._likely()).select("a", "b", "n_a", "n_b"), "round-0")
         components = work.store(connected_components(links, work, "joined-0"), "components-0")
-        turn, hubs, compared = 0, HUBS, 1
-        while True:
-            turn += 1
-            placed = (buckets.where(F.col("members") > compared).join(components, "node", "left")
-                      .select("bucket", "node", "members",
-                              F.coalesce("component", "node").alias("component")))
-            apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"),
-                                                  F.max("component").alias("high"))
-                     .where("low <> high").select("bucket"))
-            open_ = work.store(placed.join(apart, "bucket", "left_semi"), f"open-{turn}")
-            most = open_.agg(F.max("members")).first()[0]
-            if most is None:
-                return components
-            # A member is a hub by its hash: all are in small buckets, about `hubs` in others.
-            chance = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
-            hub = open_.where(chance * F.col("members") < hubs).select(
-                "bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = (open_.join(hub, "bucket").where("component <> other and node <> b")
-                     .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")))
-            found = self._links(pairs, f"round-{turn}")
-            links = links.union(found)
-            components = work.store(connected_components(links, work, f"joined-{turn}"),
-                                    f"components-{turn}")
-            if most <= hubs:
-                return components
-            compared, hubs = hubs, hubs * 8
+        separate = self._separate(buckets, components, "separate-1")
+        # A member is a hub by its hash: all are in small buckets, about HUBS in others.
+        chance = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / float(1 << 30)
+        links = links.union(self._links(self._pairs(
+            separate, separate.where(chance * F.col("members") < HUBS)), "round-1"))
+        components = work.store(connected_components(links, work, "joined-1"), "components-1")
+
+        separate = self._separate(separate.select("bucket", "node", "members")
+                                  .where(F.col("members") > HUBS), components, "separate-2")
+        small = separate.where(F.col("members") <= SMALL_BUCKET)
+        links = (links.union(self._links(self._pairs(small, small), "round-2"))
+                 .union(self._block_links(separate.where(F.col("members") > SMALL_BUCKET))))
+        return work.store(connected_components(links, work, "joined-2"), "components-2")
+
+    def _separate(self, buckets: DataFrame, components: DataFrame, name: str) -> DataFrame:
+        """The buckets whose members are not yet joined, with ``component`` and the ``main`` one."""
+        placed = buckets.join(components, "node", "left").select(
+            "bucket", "node", "members", F.coalesce("component", "node").alias("component"))
+        apart = (placed.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.mode("component").alias("main")).where("low <> high").select("bucket", "main"))
+        return self.work.store(placed.join(apart, "bucket"), name)
+
+    def _pairs(self, members: DataFrame, hubs: DataFrame) -> DataFrame:
+        """Likely pairs of separate members and hubs that share a bucket.
+
+        The bucket's main component need not look for the others: they look for it.
+        """
+        hub = (hubs.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
+               .join(self._summary("b"), "b"))
+        return (members.where("component <> main")
+                .select("bucket", F.col("node").alias("a"), "component")
+                .join(self._summary("a"), "a").alias("one")
+                .join(hub.alias("two"), (F.col("one.bucket") == F.col("two.bucket"))
+                      & (F.col("component") != F.col("other")) & self._likely())
+                .select("a", "b", "n_a", "n_b").distinct())
+
+    def _block_links(self, separate: DataFrame) -> DataFrame:
+        """Links between separate members of large buckets, each pair of blocks in one task."""
+        work, percent = self.work, self.percent
+        wanted = self.nodes.select("node", "digest", "n").join(
+            separate.select("node").distinct(), "node", "left_semi")
+        wanted = work.store(wanted, "blocks-wanted")
+        sets = work.store(full_sets(self.docs, wanted, self.size), "blocks-sets")
+        sizes = separate.join(wanted, "node").groupBy("bucket").agg(F.greatest(
+            F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+            .cast("int").alias("blocks"))
+        block = F.pmod(F.hash("node"), F.col("blocks"))
+        meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        dealt = (separate.join(sizes, "bucket").withColumn("own", block).withColumn("other", meets)
+                 .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+        links = (dealt.join(sets, "node")
+                 .select("bucket", "low", "high", "node", "component", "main", "shingles")
+                 .groupBy("bucket", "low", "high")
+                 .applyInPandas(lambda rows: similar_rows(rows, percent), "a binary, b binary"))
+        return work.store(links, "blocks-links")
 
     def groups(self) -> DataFrame:
         """``doc_id, digest, n_shingles, component_id`` for each row of the documents.
