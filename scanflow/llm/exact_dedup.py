@@ -36,7 +36,8 @@ def frequent_digests(keyed: DataFrame, counters: int) -> DataFrame:
         keyed.sparkSession.range(1).select(F.lit(""), F.lit(0)))
     partial = rows.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(digest, {counters})").alias("sketch"))
-    merged = partial.agg(F.expr(
+    # Grouped, since a global aggregation also asks empty partitions for a sketch.
+    merged = partial.groupBy(F.lit(0).alias("all")).agg(F.expr(
         f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})")
         .alias("top"))
     return (merged.select(F.inline("top")).where("count > 1")
