@@ -18,8 +18,11 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from scanflow.llm.storage import WorkTables
@@ -29,24 +32,38 @@ from scanflow.sources.tables import read_table
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # A hot length is ranked in this many independent parts.
 RANK_PARTS = 256
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
+BLOCK_TEXTS = 500
 
 
 class WordIds:
     """Token ids of texts, remembering each word's ids.
 
     For a tokenizer that drops white space and treats the words between
-    independently. Plain ASCII words are split here and looked up in the model;
-    everything else goes through the tokenizer itself.
+    independently. Words in Latin script are split here and looked up in the
+    model; everything else goes through the tokenizer itself.
     """
 
-    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-    PLAIN = re.compile(r"[!-~]+")
+    LATIN = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x180)) if c != 0x130]
+    LETTERS = "".join(c for c in LATIN if c.isalpha())
+    NUMBERS = "".join(c for c in LATIN if c.isnumeric())
+    PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+")
+    PLAIN = re.compile(f"[{re.escape(''.join(LATIN))}]+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
+        # How the model spells each character's bytes.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(c): spelled(c)[0][0] for c in self.LATIN}
+        # The model alone, for parts that are already spelled. A part's last token, and
+        # no other, carries the mark of a word's end.
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = WhitespaceSplit()
+        self.ends = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
+        self.parts: dict[str, bytes] = {}
         self.memo: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -54,54 +71,94 @@ class WordIds:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, words: set[bytes]) -> None:
-        tokenize, other = self.tokenizer.model.tokenize, []
+        split, other, known = {}, [], self.parts
         for raw in words:
             word = raw.decode()
-            if self.PLAIN.fullmatch(word) and "<|" not in word:
-                self.memo[raw] = self._packed(
-                    [t.id for part in self.PARTS.findall(word.lower()) for t in tokenize(part)])
+            if word.isascii() and word.isalpha():
+                split[raw] = [word.lower()]
+            elif self.PLAIN.fullmatch(word) and "<|" not in word:
+                split[raw] = self.PARTS.findall(word.lower())
             else:
                 other.append(word)
+        new = list({part for parts in split.values() for part in parts if part not in known})
+        ids = self.model.encode_batch_fast([" ".join([p.translate(self.spelling) for p in new])],
+                                           add_special_tokens=False)[0].ids
+        start, stops = 0, [n for n, i in enumerate(ids, 1) if i in self.ends]
+        packed = self._packed(ids)
+        for part, stop in zip(new, stops, strict=True):
+            known[part] = packed[4 * start:4 * stop]
+            start = stop
+        for raw, parts in split.items():
+            self.memo[raw] = known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])
         for word, found in zip(other, self.tokenizer.encode_batch_fast(
                 other, add_special_tokens=False)):
             self.memo[word.encode()] = self._packed(found.ids)
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        words, memo = text.encode().split(), self.memo
-        missing = {w for w in words if w not in memo}
-        if missing:
-            self._learn(missing)
-        return b"".join([memo[w] for w in words])
-
-
-def cut_pieces(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, int]]:
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text as unsigned 32-bit integers.
+
+        Each distinct word of a block of texts is looked up once; the ids are
+        then copied to every place where the word stands.
+        """
+        memo = self.memo
+        for start in range(0, len(texts), BLOCK_TEXTS):
+            lists = pc.ascii_split_whitespace(texts.slice(start, BLOCK_TEXTS).cast(pa.large_string()))
+            if len(memo) > MEMO_WORDS:
+                memo.clear()
+                self.parts.clear()
+            coded = lists.flatten().dictionary_encode()
+            words = coded.dictionary.cast(pa.large_binary()).to_pylist()
+            missing = {word for word in words if word not in memo}
+            if missing:
+                self._learn(missing)
+            found = [memo[word] for word in words]
+            flat = np.frombuffer(b"".join(found), dtype="<u4")
+            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+            places, which = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+            ends = np.concatenate([[0], np.cumsum(sizes[which])])
+            # From each id's place among all ids to its place in `flat`.
+            shift = np.repeat(places[which] - ends[:-1], sizes[which])
+            ids = flat[shift + np.arange(ends[-1])]
+            bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])]
+            for low, high in zip(bounds, bounds[1:]):
+                yield ids[low:high]
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One per Python worker, so that later tasks find the words that earlier ones learned."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordIds(path)
+
+
+def cut_pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, int]]:
     """``piece, start, length, crc32`` of a document's ids, ``capacity`` ids at a time."""
-    total = len(ids) // 4
-    for piece, start in enumerate(range(0, total, capacity)):
-        part = ids[4 * start:4 * (start + capacity)]
-        yield piece, start, len(part) // 4, zlib.crc32(part)
+    for piece, start in enumerate(range(0, len(ids), capacity)):
+        part = ids[start:start + capacity]
+        yield piece, start, len(part), zlib.crc32(part.tobytes())
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int,
                      end_id: int = 0) -> DataFrame:
     """One row per piece of each document (``PIECES``)."""
     ship_package(docs.sparkSession)
-    end = struct.pack("<I", end_id)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordIds(tokenizer_path)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_ids(tokenizer_path)
+        names = ["piece", "start", "length", "ids_crc32"]
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
-            rows = [(doc_id, *piece) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    for piece in cut_pieces(encode(text) + end, capacity)]
-            made = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            made["doc_id"] = made["doc_id"].astype("Int64")
-            yield made
+            pieces = [list(cut_pieces(np.append(ids, np.uint32(end_id)), capacity))
+                      for ids in encode(batch.column("text"))]
+            owner = pa.array(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
+            columns = zip(*[piece for of_text in pieces for piece in of_text])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(owner), *map(pa.array, columns, types)]
+                if len(owner) else [pa.array([], t) for t in (pa.int64(), *types)],
+                names=["doc_id", *names])
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(run, PIECES))
+            .mapInArrow(run, PIECES))
 
 
 def fullest(counts: dict[int, int], lengths: list[int], room: int) -> dict[int, int]:
