@@ -58,8 +58,10 @@ def _with_column(batch: pa.RecordBatch, name: str, column) -> pa.RecordBatch:
 
 
 def _output_schema(schema: T.StructType, name: str, dtype) -> T.StructType:
-    fields = [f for f in schema.fields if f.name != name]
-    return T.StructType(fields + [T.StructField(name, dtype)])
+    made = T.StructField(name, dtype)
+    if name in schema.names:
+        return T.StructType([made if f.name == name else f for f in schema.fields])
+    return T.StructType([*schema.fields, made])
 
 
 def map_images(df: DataFrame, input_col: str, output_col: str, height: int, width: int,

@@ -6,6 +6,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, functions as F
 
 from scanflow.operators.descriptors import ArrayToVector, DescriptorExtractor
@@ -56,6 +57,21 @@ def fit(pipeline: Pipeline, train: DataFrame, keys) -> PipelineModel:
     return pipeline.fit(stable_partitions(train, keys))
 
 
+def fit_any_labels(pipeline: Pipeline, train: DataFrame, keys, label_col: str = "label") -> PipelineModel:
+    """``fit`` for integer labels that may be negative.
+
+    MLlib takes classes from 0 on: labels are moved up for the fit, and a last
+    stage of the model moves its predictions back.
+    """
+    low = min(train.agg(F.min(label_col)).first()[0] or 0, 0)
+    fitted = fit(pipeline, train.withColumn(label_col, F.col(label_col) - low), keys)
+    if low == 0:
+        return fitted
+    back = SQLTransformer(statement="SELECT * EXCEPT (prediction_d), "
+                          f"prediction_d + ({low}) AS prediction_d FROM __THIS__")
+    return PipelineModel(stages=[*fitted.stages, back])
+
+
 def predict(model, df: DataFrame) -> DataFrame:
     """Score ``df``; ``prediction`` is an integer class index."""
     out = model.transform(df)

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, functions as F
 
 from scanflow.functions.pixels import one_hot
-from scanflow.operators.joins import join_dimension
 
 
 def class_index(*name_sources: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def attach_labels(rows: DataFrame, dictionary: DataFrame,
     With ``on_unknown="raise"`` an unknown class fails the job naming the path;
     otherwise such rows go to the quarantine with reason ``unknown_class``.
     """
-    joined = join_dimension(rows, dictionary.select("class_name", "label"), "class_name")
+    joined = rows.join(dictionary.select("class_name", "label"), "class_name", "left")
     if on_unknown == "raise":
         checked = joined.withColumn("label", F.when(
             F.col("label").isNull(),

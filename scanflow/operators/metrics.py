@@ -88,7 +88,11 @@ def classification_metrics(scored: DataFrame, keys=(), label: str = "label",
 
 
 def round_metrics(metrics: DataFrame, places: int = 4) -> DataFrame:
-    """Metric columns rounded half up to ``places`` decimals."""
+    """Metric columns rounded half up to ``places`` decimals.
+
+    A mean that lies exactly between two values may come out a little lower,
+    depending on the order of summing; rounding to 12 decimals first undoes that.
+    """
     for name in METRIC_COLUMNS:
-        metrics = metrics.withColumn(name, F.round(F.col(name), places))
+        metrics = metrics.withColumn(name, F.round(F.round(F.col(name), 12), places))
     return metrics

@@ -32,8 +32,7 @@ def ingest(spark: SparkSession, data_dir: str) -> Ingested:
     """
     scanned = catalog.scan(spark, data_dir, keep_columns=("content",))
     labelled = L.attach_labels(scanned.rows, catalog.catalog_dictionary(spark, data_dir))
-    decoded = decode_images(labelled.rows.select("path", "content")).join(
-        labelled.rows.select("path", "split", "class_name", "label"), "path")
+    decoded = decode_images(labelled.rows, keep=("split", "class_name", "label"))
     images = decoded.where(F.col("ok")).select(*INGEST_COLUMNS)
     bad = decoded.where(~F.col("ok")).select("path", "reason")
     quarantine = scanned.quarantine.unionByName(labelled.quarantine).unionByName(bad)

@@ -60,9 +60,10 @@ METRICS_BY_SENDER_SQL = _metrics("sender, model_tag")
 
 BATCH_METRICS_SQL = _metrics("run_id, batch_id")
 
-METRICS_SINK_SQL = f"""SELECT run_id, batch_id, n, round(accuracy, 4) AS accuracy,
-       round(macro_precision, 4) AS macro_precision, round(macro_recall, 4) AS macro_recall,
-       round(macro_f1, 4) AS macro_f1
+METRICS_SINK_SQL = f"""SELECT run_id, batch_id, n, round(round(accuracy, 12), 4) AS accuracy,
+       round(round(macro_precision, 12), 4) AS macro_precision,
+       round(round(macro_recall, 12), 4) AS macro_recall,
+       round(round(macro_f1, 12), 4) AS macro_f1
 FROM ({BATCH_METRICS_SQL})"""
 
 RUNNING_METRICS_SQL = f"""{_RECORDS},

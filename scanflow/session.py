@@ -53,8 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "the driver and all executors")
         # Local mode: driver and executors share one machine, so a fresh
         # local folder is as shared as any.
-        root = tempfile.mkdtemp(prefix="scanflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scanflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/scanflow/rdd-checkpoints")

@@ -37,7 +37,7 @@ _ARROW_SCHEMA = pa.schema([
 _OUT_ROWS = 256
 
 
-def _decode_batches(want_pixels: bool, channel_order: str):
+def _decode_batches(want_pixels: bool, channel_order: str, keep: tuple[str, ...]):
     def run(batches):
         for batch in batches:
             paths = batch.column("path").to_pylist()
@@ -69,18 +69,22 @@ def _decode_batches(want_pixels: bool, channel_order: str):
                 pixels = pa.ListArray.from_arrays(
                     pa.array(offsets, pa.int32()), pa.array(values, pa.int32()),
                     mask=pa.array([not v for v in valid]))
+                kept = [batch.column(name).slice(start, stop - start) for name in keep]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(paths[start:stop], pa.string()), pa.array(ok, pa.bool_()),
                     pa.array(reason, pa.string()), pa.array(hs, pa.int32()),
-                    pa.array(ws, pa.int32()), pa.array(chans, pa.int32()), pixels,
-                ], schema=_ARROW_SCHEMA)
+                    pa.array(ws, pa.int32()), pa.array(chans, pa.int32()), pixels, *kept,
+                ], names=[*_ARROW_SCHEMA.names, *keep])
     return run
 
 
 def decode_images(files: DataFrame, want_pixels: bool = True,
-                  channel_order: str = "rgb") -> DataFrame:
+                  channel_order: str = "rgb", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode ``content`` of each ``(path, content)`` row.
 
+    Columns named in ``keep`` are passed through, so that nothing needs to be
+    joined to the pixels afterwards.
+
     One row per input row: ``path, ok, reason, height, width, channels,
     pixels`` with pixels in row-major RGB order, index ``(y*width + x)*3 + c``.
     Failed rows carry ``ok = false`` and a reason of ``empty``, ``unsupported``
@@ -88,8 +92,9 @@ def decode_images(files: DataFrame, want_pixels: bool = True,
     blue-green-red pixels, the order OpenCV-style consumers expect.
     """
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(
-        _decode_batches(want_pixels, channel_order), DECODED_SCHEMA)
+    schema = T.StructType([*DECODED_SCHEMA.fields, *[files.schema[name] for name in keep]])
+    return files.select("path", "content", *keep).mapInArrow(
+        _decode_batches(want_pixels, channel_order, tuple(keep)), schema)
 
 
 def image_validate(files: DataFrame) -> DataFrame:

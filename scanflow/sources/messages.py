@@ -50,7 +50,10 @@ def redeliveries(messages: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_status`` (``ok``, ``blank`` or ``malformed``) and ``records``."""
-    parsed = F.from_json(F.col("value"), LINE_SCHEMA)
+    # As the only element of an array: a second object on the line would be another element.
+    elements = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{LINE_SCHEMA}>",
+                           {"allowSingleQuotes": "false"})
+    parsed = F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, e[0]))[0]
     blank = F.col("value").rlike(r"^\s*$")
     shaped = F.col("value").rlike(r"^\s*\{") & F.col("value").rlike(r"\}\s*$")
     keys_ok = F.forall(F.map_keys("records"), lambda k: k.rlike(r"^-?[0-9]{1,9}$"))
@@ -64,9 +67,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def explode_records(parsed: DataFrame, keep=("offset",)) -> DataFrame:
     """One row per record of each accepted line: ``keep + (slot, record)``."""
-    ok = parsed.where(F.col("line_status") == "ok")
-    return ok.select(*keep, F.explode("records").alias("slot", "record")).withColumn(
-        "slot", F.col("slot").cast("int"))
+    # The status is tested inside the projection: as a filter it would be pushed below and
+    # parse every line again.
+    accepted = F.when(F.col("line_status") == "ok", F.col("records"))
+    return (parsed.select(*keep, F.explode_outer(accepted).alias("slot", "record"))
+            .where(F.col("slot").isNotNull()).withColumn("slot", F.col("slot").cast("int")))
 
 
 def _feature_entries() -> F.Column:

@@ -17,6 +17,7 @@ from scanflow.operators import svm as SVM
 from scanflow.operators.descriptors import DescriptorExtractor
 from scanflow.plans import models, prediction_log as PL
 from scanflow.session import new_work_dir
+from scanflow.sources.messages import canonical_lines
 from scanflow.sources.tables import read_table_stream
 from scanflow.streaming import landing, messages as S, runner
 
@@ -30,10 +31,21 @@ def _tables(spark: SparkSession, name: str) -> S.MessageTables:
 # --- ingest ---------------------------------------------------------------
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged line once: its earliest copy, unparsed."""
+    """Each logged line once: its earliest copy, unparsed.
+
+    Every micro-batch stores its earliest copy of each line, and the earliest of
+    those is taken on reading, so it may also arrive last.
+    """
     t = _tables(spark, "stream_source")
-    S.run(spark, data_dir, t)
-    return landing.read_landed(spark, t.lines).select(*S.LINE_COLUMNS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        landing.write_batch(canonical_lines(batch), t.lines, batch_id)
+
+    for _ in range(2):
+        runner.run_available(S.message_stream(spark, data_dir), store, t.checkpoint)
+    stored = landing.read_landed(spark, t.lines, S.message_stream(spark, data_dir)
+                                 .select(*S.LINE_COLUMNS).schema)
+    return canonical_lines(stored).select(*S.LINE_COLUMNS)
 
 
 def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +55,10 @@ def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.records(spark, t).select("offset", "slot", "label", "pixels")
 
 
-def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_micro_batches(spark: SparkSession, data_dir: str, interval: float = 5.0) -> DataFrame:
+    """Lines and valid records of each non-empty micro-batch, cut every ``interval`` seconds."""
     t = _tables(spark, "stream_micro_batches")
-    S.run(spark, data_dir, t)
+    S.run_until_idle(spark, data_dir, t, interval=interval, idle_triggers=1)
     return (landing.read_landed(spark, t.batches)
             .where(F.col("n_lines") > 0)
             .select(F.col(B).cast("bigint").alias("batch_id"), "n_lines", "n_records"))
@@ -133,11 +146,11 @@ def stream_until_idle(spark: SparkSession, data_dir: str, interval: float = 1.0,
                       idle_triggers: int = 3) -> DataFrame:
     """Evaluate until three idle triggers; the final report with its batch total."""
     t = _tables(spark, "stream_until_idle")
-    watch = S.run_until_idle(spark, data_dir, t,
-                             _scoring_consumer(spark, t, _loaded_forest(spark, data_dir)),
-                             interval, idle_triggers)
-    report = _pooled_report(spark, t).withColumn(
-        "total_batches", F.lit(watch.batches_with_data).cast("bigint"))
+    S.run_until_idle(spark, data_dir, t,
+                     _scoring_consumer(spark, t, _loaded_forest(spark, data_dir)),
+                     interval, idle_triggers)
+    batches = landing.read_landed(spark, t.batches, "n_lines bigint, n_records bigint").count()
+    report = _pooled_report(spark, t).withColumn("total_batches", F.lit(batches).cast("bigint"))
     report.write.mode("overwrite").parquet(t.table("final_report"))
     return spark.read.parquet(t.table("final_report"))
 
@@ -155,7 +168,7 @@ def _train_consumer(spark: SparkSession, t: S.MessageTables, kind: str, history:
             train = spark.read.parquet(t.table("features")).where(F.col(B) <= batch_id)
         else:
             train = spark.read.parquet(f"{t.table('features')}/{B}={batch_id}")
-        fit_rows = train.where(F.col("label") >= 0)
+        fit_rows = train.where(F.col("label").isNotNull())
         n = train.count()
         classes = fit_rows.select("label").distinct().count()
         model_path = f"{t.root}/models/{B}={batch_id}"
@@ -171,8 +184,8 @@ def _train_consumer(spark: SparkSession, t: S.MessageTables, kind: str, history:
                 model.save(spark, model_path)
                 scored = model.transform(train)
         else:
-            fitted = RF.fit(RF.forest_pipeline(hog, features_only=True), fit_rows,
-                            ["offset", "slot"])
+            fitted = RF.fit_any_labels(RF.forest_pipeline(hog, features_only=True), fit_rows,
+                                       ["offset", "slot"])
             RF.with_extractor(fitted, hog).write().overwrite().save(model_path)
             scored = RF.predict(fitted, train)
         if scored is None:

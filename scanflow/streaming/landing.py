@@ -23,10 +23,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_landed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
+    """All batches of a table; with ``schema``, also where nothing was written yet."""
     if schema is None:
-        raise FileNotFoundError(path)
+        return spark.read.parquet(path)
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
+    """One batch of a table. A batch without rows leaves no partition and reads as empty."""
+    part = f"{path}/{BATCH_COLUMN}={batch_id}"
+    if table_exists(spark, part):
+        return spark.read.schema(schema).parquet(part)
     return spark.createDataFrame([], schema)
 
 
@@ -59,8 +68,4 @@ def land_new_rows(batch: DataFrame, batch_id: int, path: str, key: str, order,
         write_batch(fresh, path, batch_id)
     finally:
         collapsed.unpersist()
-    landed = spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_id}") if table_exists(
-        spark, f"{path}/{BATCH_COLUMN}={batch_id}") else None
-    if landed is None:
-        return spark.createDataFrame([], batch.select(*columns).schema)
-    return landed.persist(StorageLevel.MEMORY_AND_DISK)
+    return read_batch(spark, path, batch_id, batch.select(*columns).schema).persist(StorageLevel.MEMORY_AND_DISK)

@@ -30,7 +30,10 @@ def start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = No
             handler(batch_df, batch_id)
             return
         with watch.busy:
-            handler(batch_df, batch_id)
+            try:
+                handler(batch_df, batch_id)
+            finally:
+                watch.last_data = time.monotonic()
 
     writer = (stream.writeStream.foreachBatch(wrapped)
               .option("checkpointLocation", checkpoint))
@@ -49,8 +52,8 @@ def run_until_idle(stream: DataFrame, handler, checkpoint: str, interval: float
     """Process with a processing-time trigger until ``idle_triggers`` intervals pass idle.
 
     Spark does not call ``foreachBatch`` for triggers without data, so idleness
-    is the time since the last batch with rows; the query is never stopped
-    while a batch is being handled. Before the first data arrives the wait is
+    is the time since the end of the last batch, and only while no input waits;
+    the query is never stopped while a batch is being handled. Before the first data arrives the wait is
     ``startup_timeout`` instead.
     """
     watch = IdleWatch()
@@ -61,8 +64,10 @@ def run_until_idle(stream: DataFrame, handler, checkpoint: str, interval: float
         while query.isActive:
             query.awaitTermination(interval)
             limit = idle_triggers * interval if watch.batches_with_data else startup_timeout
-            if time.monotonic() - max(watch.last_data, started) >= limit:
-                with watch.busy:
+            with watch.busy:
+                waiting = query.status["isDataAvailable"] or query.status["isTriggerActive"]
+                idle = time.monotonic() - max(watch.last_data, started)
+                if not waiting and idle >= limit:
                     query.stop()
         if query.exception():
             raise query.exception()
