@@ -99,13 +99,27 @@ def _all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _single_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(found: list[tuple]) -> pd.DataFrame:
+        doc, key, strings, places = zip(*found)
+        sizes = [len(p) for p in places]
+        return pd.DataFrame({"string": np.concatenate(strings).view("int64"), "doc": np.repeat(doc, sizes),
+                             "text_key": np.repeat(key, sizes),
+                             "first": np.concatenate(places).astype("int32")})
+
     for batch in batches:
+        found, size = [], 0
         for doc, key, data, parts in zip(batch["doc"], batch["text_key"], batch["data"], batch["parts"]):
-            strings = string_hashes(data)[1]
-            places = np.unique(np.concatenate([np.arange(p["first"], p["first"] + p["strings"])
-                                               for p in parts]))
-            yield pd.DataFrame({"string": strings[places].view("int64"), "doc": doc, "text_key": key,
-                                "first": places.astype("int32")})
+            wanted = np.zeros(len(data) - LENGTH + 1, dtype=bool)
+            for part in parts:
+                wanted[part["first"]:part["first"] + part["strings"]] = True
+            places = np.flatnonzero(wanted)
+            found.append((doc, key, string_hashes(data)[1][places], places))
+            size += len(places)
+            if size > 200_000:
+                yield rows(found)
+                found, size = [], 0
+        if found:
+            yield rows(found)
 
 
 def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
