@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,8 +31,9 @@ from scanflow.sources.tables import read_table
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # A hot length is ranked in this many independent parts.
 RANK_PARTS = 256
-MEMO_WORDS = 200_000
-BLOCK_TEXTS = 500
+# Words remembered between blocks of texts, and the size of a block.
+MEMO_WORDS = 500_000
+BLOCK_BYTES = 4_000_000
 
 
 class WordIds:
@@ -41,58 +41,71 @@ class WordIds:
 
     For a tokenizer that drops white space and treats the words between
     independently. Words in Latin script are split here and looked up in the
-    model; everything else goes through the tokenizer itself.
+    model, all new ones of a block at once; everything else goes through the
+    tokenizer itself. Known words and their ids are kept in plain arrays.
     """
 
     LATIN = [chr(c) for c in (*range(0x21, 0x7F), *range(0xA1, 0x180)) if c != 0x130]
     LETTERS = "".join(c for c in LATIN if c.isalpha())
     NUMBERS = "".join(c for c in LATIN if c.isnumeric())
-    PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+")
-    PLAIN = re.compile(f"[{re.escape(''.join(LATIN))}]+")
+    PARTS = f"('s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+)"
+    PLAIN = f"^[{re.escape(''.join(LATIN))}]+$"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        # How the model spells each character's bytes.
+        # The character by which the model spells each byte.
         spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.spelling = {ord(c): spelled(c)[0][0] for c in self.LATIN}
+        self.spelling = np.arange(256, dtype="<u2")
+        for c in self.LATIN:
+            self.spelling[list(c.encode())] = [ord(mark) for mark in spelled(c)[0][0]]
         # The model alone, for parts that are already spelled. A part's last token, and
         # no other, carries the mark of a word's end.
         self.model = Tokenizer(self.tokenizer.model)
         self.model.pre_tokenizer = WhitespaceSplit()
-        self.ends = {i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")}
-        self.parts: dict[str, bytes] = {}
-        self.memo: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _learn(self, words: set[bytes]) -> None:
-        split, other, known = {}, [], self.parts
-        for raw in words:
-            word = raw.decode()
-            if word.isascii() and word.isalpha():
-                split[raw] = [word.lower()]
-            elif self.PLAIN.fullmatch(word) and "<|" not in word:
-                split[raw] = self.PARTS.findall(word.lower())
-            else:
-                other.append(word)
-        new = list({part for parts in split.values() for part in parts if part not in known})
-        ids = self.model.encode_batch_fast([" ".join([p.translate(self.spelling) for p in new])],
-                                           add_special_tokens=False)[0].ids
-        start, stops = 0, [n for n, i in enumerate(ids, 1) if i in self.ends]
-        packed = self._packed(ids)
-        for part, stop in zip(new, stops, strict=True):
-            known[part] = packed[4 * start:4 * stop]
-            start = stop
-        for raw, parts in split.items():
-            self.memo[raw] = known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(
-                other, add_special_tokens=False)):
-            self.memo[word.encode()] = self._packed(found.ids)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids = np.zeros(0, dtype="<u4")
+        self.sizes = np.zeros(0, dtype=np.int64)
+
+    def _latin(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of Latin words one after another, and how many each word has."""
+        parts = pc.replace_substring_regex(pc.utf8_lower(words), self.PARTS, r"\1 ")
+        data = np.frombuffer(parts.buffers()[2], dtype=np.uint8,
+                             count=pc.sum(pc.binary_length(parts)).as_py())
+        text = self.spelling[data].tobytes().decode("utf-16-le")
+        ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids,
+                       dtype="<u4")
+        part_ends = np.flatnonzero(self.ends[ids]) + 1
+        word_ends = part_ends[np.cumsum(pc.count_substring(parts, " ").to_numpy()) - 1]
+        return ids, np.diff(word_ends, prepend=0)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add ``words`` to the known ones, Latin words first; returns their places there."""
+        latin = pc.and_(pc.match_substring_regex(words, self.PLAIN),
+                        pc.invert(pc.match_substring(words, "<|")))
+        plain, other = words.filter(latin), words.filter(pc.invert(latin))
+        ids, sizes = [self.ids], [self.sizes]
+        if len(plain):
+            found = self._latin(plain)
+            ids.append(found[0])
+            sizes.append(found[1])
+        for found in self.tokenizer.encode_batch_fast(other.to_pylist(), add_special_tokens=False):
+            ids.append(np.array(found.ids, dtype="<u4"))
+            sizes.append([len(found.ids)])
+        places = np.empty(len(words), dtype=np.int64)
+        places[np.argsort(pc.invert(latin).to_numpy(zero_copy_only=False), kind="stable")] = (
+            np.arange(len(self.words), len(self.words) + len(words)))
+        self.words = pa.concat_arrays([self.words, plain, other])
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes).astype(np.int64)
+        return places
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers.
@@ -100,25 +113,24 @@ class WordIds:
         Each distinct word of a block of texts is looked up once; the ids are
         then copied to every place where the word stands.
         """
-        memo = self.memo
-        for start in range(0, len(texts), BLOCK_TEXTS):
-            lists = pc.ascii_split_whitespace(texts.slice(start, BLOCK_TEXTS).cast(pa.large_string()))
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-                self.parts.clear()
+        lengths = pc.binary_length(texts).to_numpy()
+        blocks = np.flatnonzero(np.diff(np.cumsum(lengths) // BLOCK_BYTES, prepend=-1))
+        for start, stop in zip(blocks, [*blocks[1:], len(texts)]):
+            lists = pc.ascii_split_whitespace(
+                texts.slice(start, stop - start).cast(pa.large_string()))
             coded = lists.flatten().dictionary_encode()
-            words = coded.dictionary.cast(pa.large_binary()).to_pylist()
-            missing = {word for word in words if word not in memo}
-            if missing:
-                self._learn(missing)
-            found = [memo[word] for word in words]
-            flat = np.frombuffer(b"".join(found), dtype="<u4")
-            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-            places, which = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes[which])])
-            # From each id's place among all ids to its place in `flat`.
-            shift = np.repeat(places[which] - ends[:-1], sizes[which])
-            ids = flat[shift + np.arange(ends[-1])]
+            if len(self.words) > MEMO_WORDS:
+                self._forget()
+            found = pc.index_in(coded.dictionary, value_set=self.words)
+            known = found.fill_null(-1).to_numpy().astype(np.int64)
+            if found.null_count:
+                known[known < 0] = self._learn(coded.dictionary.filter(found.is_null()))
+            which = known[coded.indices.to_numpy()]
+            places, sizes = np.cumsum(self.sizes) - self.sizes, self.sizes[which]
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            # From each id's place in the block to its place among the known ids.
+            shift = np.repeat(places[which] - ends[:-1], sizes)
+            ids = self.ids[shift + np.arange(ends[-1])]
             bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])]
             for low, high in zip(bounds, bounds[1:]):
                 yield ids[low:high]
