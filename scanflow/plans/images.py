@@ -11,7 +11,9 @@ from scanflow.operators import labels as L
 from scanflow.operators.descriptors import resize_images
 from scanflow.plans import catalog
 from scanflow.session import new_work_dir
+from scanflow.sources.image_tree import scan_tree
 from scanflow.sources.images import decode_images
+from scanflow.sources.tables import read_table
 
 INGEST_COLUMNS = ("path", "split", "class_name", "label", "height", "width", "channels",
                   "pixels")
@@ -24,14 +26,20 @@ class Ingested:
 
 
 def ingest(spark: SparkSession, data_dir: str) -> Ingested:
-    """Eligible files decoded to RGB and labelled by the catalogue (lazy).
+    """The image tree, decoded and labelled; see :func:`ingest_files`."""
+    return ingest_files(catalog.image_files(spark, data_dir),
+                        catalog.catalog_dictionary(spark, data_dir))
+
+
+def ingest_files(files: DataFrame, dictionary: DataFrame, root: str | None = None) -> Ingested:
+    """Eligible files below ``root`` decoded to RGB and labelled by the dictionary (lazy).
 
     Nested files, undecodable files and classes missing from the catalogue go
     to the quarantine with their path and reason. The path filters run before
     the decode so skipped files are never read past their name.
     """
-    scanned = catalog.scan(spark, data_dir, keep_columns=("content",))
-    labelled = L.attach_labels(scanned.rows, catalog.catalog_dictionary(spark, data_dir))
+    scanned = scan_tree(files, root, keep_columns=("content",))
+    labelled = L.attach_labels(scanned.rows, dictionary)
     decoded = decode_images(labelled.rows, keep=("split", "class_name", "label"))
     images = decoded.where(F.col("ok")).select(*INGEST_COLUMNS)
     bad = decoded.where(~F.col("ok")).select("path", "reason")
@@ -48,6 +56,26 @@ def image_folder_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/images").select(*INGEST_COLUMNS)
 
 
+def refusals(ingested: Ingested) -> DataFrame:
+    """The quarantine with one reason, ``undecodable``, for all that the decoder refuses."""
+    by_path = F.col("reason").isin("nested", "unknown_class")
+    return ingested.quarantine.select(
+        "path", F.when(by_path, F.col("reason")).otherwise("undecodable").alias("reason"))
+
+
+def image_quarantine(spark: SparkSession, data_dir: str,
+                     root: str = "file:/data/chest-scans") -> DataFrame:
+    """Every image file of the tree and of the uploads that ingest refuses, and why.
+
+    The first reason that applies: ``nested`` below a class folder,
+    ``unknown_class`` or ``undecodable``. Paths outside ``root`` are no images of
+    the tree.
+    """
+    files = catalog.image_files(spark, data_dir).unionByName(
+        read_table(spark, data_dir, "image_uploads"))
+    return refusals(ingest_files(files, catalog.catalog_dictionary(spark, data_dir), root))
+
+
 def resized_images(spark: SparkSession, data_dir: str, size: int = 32) -> DataFrame:
     """Ingested images resized to ``size x size`` by bilinear interpolation."""
     images = ingest(spark, data_dir).images

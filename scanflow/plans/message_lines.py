@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from scanflow.operators.keypoints import keypoints_top_k
+from scanflow.operators.sift import image_keypoints
+from scanflow.session import new_work_dir
 from scanflow.sources import messages as msg
 from scanflow.sources.tables import read_table
 
@@ -90,3 +93,21 @@ def glcm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def gabor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gabor filter-bank means and variances (32 values) of every valid record."""
     return _descriptors(spark, data_dir, "gabor")
+
+
+def sift_keypoints(spark: SparkSession, data_dir: str, k: int = 128,
+                   out_dir: str | None = None) -> DataFrame:
+    """Scale-invariant keypoints of every valid record, as a table and as a vector.
+
+    The keypoint table is written to ``<out_dir>/keypoints``, its ``image_path``
+    being ``<offset>/<slot>``. Returns each record's number of keypoints used and
+    the vector of their descriptors, padded to ``k``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "sift_keypoints")
+    images = records_to_images(spark, data_dir).withColumn("path", F.concat_ws("/", "offset", "slot"))
+    (image_keypoints(images, ("path",)).withColumnRenamed("path", "image_path")
+     .write.mode("overwrite").parquet(f"{out_dir}/keypoints"))
+    vectors = keypoints_top_k(images, spark.read.parquet(f"{out_dir}/keypoints"), k)
+    parts = F.split("image_path", "/")
+    return vectors.select(parts[0].cast("bigint").alias("offset"), parts[1].cast("int").alias("slot"),
+                          "n_keypoints", "features")

@@ -224,9 +224,9 @@ def stream_train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_report(spark, t)
 
 
-def stream_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default training stream: the forest, refit on each micro-batch."""
-    return stream_train_forest(spark, data_dir)
+def stream_train(spark: SparkSession, data_dir: str, model: str = "forest") -> DataFrame:
+    """The training stream of the chosen model, ``forest`` or ``svm``, refit on each micro-batch."""
+    return {"forest": stream_train_forest, "svm": stream_train_svm}[model](spark, data_dir)
 
 
 def stream_train_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
