@@ -15,7 +15,7 @@ from scanflow.operators import forest as RF
 from scanflow.operators import metrics as M
 from scanflow.operators import svm as SVM
 from scanflow.operators.descriptors import DescriptorExtractor
-from scanflow.plans import models, prediction_log as PL
+from scanflow.plans import extractors, models, prediction_log as PL
 from scanflow.session import new_work_dir
 from scanflow.sources.messages import canonical_lines
 from scanflow.sources.tables import read_table_stream
@@ -155,6 +155,31 @@ def stream_until_idle(spark: SparkSession, data_dir: str, interval: float = 1.0,
     return spark.read.parquet(t.table("final_report"))
 
 
+def custom_extractor_evaluation(spark: SparkSession, data_dir: str,
+                                fn=extractors.hog_and_lbp) -> DataFrame:
+    """A forest behind the user's extractor ``fn``, on the test images and on the message stream.
+
+    ``fn`` takes one 32x32 RGB image and returns a list of numbers. It is saved
+    with the forest fitted on the train split, and both are loaded for scoring.
+    """
+    t = _tables(spark, "custom_extractor_evaluation")
+    images, extractor = models.image_table(spark, data_dir), extractors.image_extractor(fn)
+    train = extractor.transform(images.where("split = 'train'")).select("path", "label", "features")
+    forest = RF.fit(RF.forest_pipeline(extractor, features_only=True), train, ["path"])
+    RF.with_extractor(forest, extractor).write().overwrite().save(t.table("model"))
+    model = PipelineModel.load(t.table("model"))
+
+    S.run(spark, data_dir, t, _scoring_consumer(spark, t, model))
+    tested = M.classification_metrics(RF.predict(model, images.where("split = 'test'")))
+    n_features = forest.stages[-1].numFeatures
+    parts = [report.select(F.lit(source).alias("source"),
+                           F.lit(n_features).cast("int").alias("n_features"), "n",
+                           *M.METRIC_COLUMNS)
+             for source, report in (("images", tested), ("messages", _pooled_report(spark, t)))]
+    parts[0].unionByName(parts[1]).write.parquet(t.table("final_report"))
+    return spark.read.parquet(t.table("final_report"))
+
+
 # --- training -------------------------------------------------------------
 
 def _train_consumer(spark: SparkSession, t: S.MessageTables, kind: str, history: str):
