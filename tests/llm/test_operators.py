@@ -243,6 +243,23 @@ def test_secrets_among_lookalikes(spark, docs, empty):
     assert secret_scan.find_secrets(empty, findings).count() == 0
 
 
+def test_every_value_in_a_word_is_judged(spark):
+    # All values are hashes of counters, made up for this test.
+    value = lambda i: sha256(str(i).encode()).hexdigest()[:40]
+    findings = spark.createDataFrame(
+        [(f"SERVICE_ACCESS_TOKEN={value(i)}", "", "", 1) if i % 2 else (f"commit:{value(i)}", "", "", 0)
+         for i in range(80)], "word string, before string, after string, label int")
+    words = [f"AWS_SECRET_ACCESS_KEY={value(900)}", f"https://example.org/a/long/path/to/a/page?token={value(901)}",
+             f'{{"commit":"{value(902)}","next":1,"token":"{value(903)}"}}']
+    texts = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    found = {(r["word_no"], r["value_sha256"]): r["secret"]
+             for r in secret_scan.find_secrets(texts, findings).collect()}
+    judged = lambda word_no, text: found[word_no, sha256(text.encode()).hexdigest()]
+    assert judged(0, value(900)) and not judged(0, "AWS_SECRET_ACCESS_KEY")
+    assert judged(1, value(901)) and judged(2, value(903))
+    assert (2, sha256(value(902).encode()).hexdigest()) in found
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     sizes = defaultdict(int)
     for _, text, _, source, *_ in rows:
