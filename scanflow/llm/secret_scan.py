@@ -3,10 +3,11 @@
 Any long run of characters in a word of mixed ones is a candidate, which also
 catches hashes, numbers, paths and identifiers that are no secrets. A word may
 hold several: a name and its value, or all the fields of a line without spaces.
-A random forest trained on labelled findings tells them apart by the candidate's
-length, its changes between kinds of characters, how much of it dictionary words
-cover, the path it is part of and the text around it. Everything runs as
-DataFrame expressions and MLlib.
+Whatever is assigned to a name such as "password" is a candidate too, however
+short and of whichever characters. A random forest trained on labelled findings
+tells them apart by the candidate's length, its changes between kinds of
+characters, how much of it dictionary words cover, the path it is part of and
+the text around it. Everything runs as DataFrame expressions and MLlib.
 """
 
 from __future__ import annotations
@@ -19,12 +20,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}+"
+SPEAKS_FOR = r"(?i)token|secret|passw|pwd|api.?key|access.?key|auth|credential|private"
+# A name that speaks for a secret, up to the sign that assigns a value to it.
+NAMED = rf"(?i:{SPEAKS_FOR[4:]})[\w.-]{{0,40}}[\"'\]\\]{{0,3}}"
+ASSIGNS = r" ?(?:=>|:=|[=:])"
+# A value in quotes ends with them, any other at a separator or the closing marks behind it.
+ASSIGNED = (rf"(?<={NAMED}{ASSIGNS} ?\\?[\"'])[^\"']*[^\"'\\]"
+            rf"|(?<={NAMED}{ASSIGNS} ?)[^\s\"'\\=:>&,;][^\s\"'&,;]*(?<![.)\]}}\\])")
+CANDIDATE = rf"{ASSIGNED}|[A-Za-z0-9+/_-]{{16,}}+"
 # The text up to the next candidate, and that candidate; it is empty behind the last one.
 PIECE = rf"(?s)(.*?)({CANDIDATE}|\z)"
-# A word that may hold a secret: long, and not of letters alone.
+# A word that may hold a secret wherever it stands: long, and not of letters alone.
 POSSIBLE = r"(?s)^(?=.*[0-9]).*[A-Za-z0-9+/_-]{16}"
-SPEAKS_FOR = r"(?i)token|secret|passw|pwd|api.?key|access.?key|auth|credential|private"
 SPEAKS_AGAINST = r"(?i)commit|sha-?[0-9]|md5|checksum|digest|uuid|guid|version|order|card|isbn|http|www"
 DICTIONARY_WORDS = 400
 # So many characters on each side of a candidate are read for what they say about it.
@@ -50,8 +57,11 @@ def possible_words(docs: DataFrame) -> DataFrame:
     """
     words = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), SPACE).alias("words"))
     near = lambda start, count: F.array_join(F.slice("words", start, count), " ")
+    # The sign that assigns is in the word or ends the one before; few words need the longer test.
+    assigned = lambda w, i: ((w.rlike("[=:]") | F.coalesce(F.get("words", i - 1), F.lit("")).rlike("[=:]>?$"))
+                             & near(F.greatest(i - 1, F.lit(1)), F.least(i + 1, F.lit(3))).rlike(NAMED + ASSIGNS))
     places = F.transform("words", lambda w, i: F.when(
-        (F.length(w) >= 16) & w.rlike(POSSIBLE),
+        (F.length(w) >= 16) & w.rlike(POSSIBLE) | assigned(w, i),
         F.struct(i.alias("word_no"), w.alias("word"),
                  near(F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))).alias("before"),
                  near(i + 2, F.lit(3)).alias("after"))))
@@ -64,7 +74,11 @@ def candidates(words: DataFrame) -> DataFrame:
     ``value`` is the candidate, ``lead`` and ``after`` the text on either side,
     ``slashes`` counts those of the word, and ``last`` marks its last candidate.
     """
-    part = lambda group: F.regexp_extract_all("word", F.lit(PIECE), F.lit(group))
+    # A name in the words before stands in front of the word in short, so that its value is seen.
+    named = F.regexp_extract("before", f"{NAMED}({ASSIGNS}|)$", 1)
+    line = F.concat(F.when(F.col("before").rlike(f"{NAMED}(?:{ASSIGNS}|)$"),
+                           F.concat(F.lit("secret"), named, F.lit(" "))).otherwise(""), "word")
+    part = lambda group: F.regexp_extract_all(line, F.lit(PIECE), F.lit(group))
     split = words.withColumns({"_whole": part(0), "_gap": part(1), "_value": part(2)})
     # The candidate before is part of the lead: it may be the name that a value is assigned to.
     lead = lambda i: F.right(F.concat(

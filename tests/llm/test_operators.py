@@ -260,6 +260,25 @@ def test_every_value_in_a_word_is_judged(spark):
     assert (2, sha256(value(902).encode()).hexdigest()) in found
 
 
+def test_assigned_values_are_judged_whatever_their_form(spark):
+    # Passwords and keys made up for this test.
+    letters = lambda i: "".join(chr(97 + int(c, 16)) for c in sha256(str(i).encode()).hexdigest())
+    findings = spark.createDataFrame(
+        [(f"password={letters(i)[:6].title()}{i}!x", "", "", 1) if i % 2 else ("author:someone", "", "", 0)
+         for i in range(80)], "word string, before string, after string, label int")
+    cases = [("password=Tr0ub4dor", "Tr0ub4dor"), ("my password: x7!pQ#2v.", "x7!pQ#2v"),
+             ('pwd = "a,b&c;9Z"', "a,b&c;9Z"), (f"api_key={letters(1)}", letters(1)),
+             ('{"user":"me","password":"k3y$Z","id":1}', "k3y$Z"), ("?token=abc&next=1", "abc"),
+             ("the author: someone", "someone")]
+    texts = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)] + [(99, "note: a word = b")],
+                                  "doc_id long, text string")
+    found = {(r["doc_id"], r["value_sha256"]): r["secret"]
+             for r in secret_scan.find_secrets(texts, findings).collect()}
+    assert set(found) == {(i, sha256(value.encode()).hexdigest()) for i, (_, value) in enumerate(cases)}
+    judged = [found[i, sha256(value.encode()).hexdigest()] for i, (_, value) in enumerate(cases)]
+    assert judged[0] and not judged[-1]
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     sizes = defaultdict(int)
     for _, text, _, source, *_ in rows:
