@@ -28,6 +28,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters in an account number of each country, without spaces.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 NUMBER = re.compile(r"(?<![A-Za-z0-9-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{0,2}[0-9]{6,12})(?![A-Za-z0-9-])")
 
 # Words that speak of each kind of number, and how much each adds to a span's score.
@@ -87,15 +94,30 @@ def phones(text: str) -> Iterator[Span]:
             yield found.span()
 
 
+def accounts(text: str) -> Iterator[Span]:
+    """International account numbers, without the capitals and digits that may follow them."""
+    found = IBAN.search(text)
+    while found:
+        start, end = found.span()
+        ends = [i + 1 for i in range(start, end) if text[i] != " "]
+        length = IBAN_LENGTHS.get(text[start:start + 2], len(ends))
+        resume = start + 1
+        if length <= len(ends):
+            end = ends[length - 1]
+            if not text[end:end + 1].isalnum() and mod97(text[start:end].replace(" ", "")):
+                yield start, end
+                resume = end
+        found = IBAN.search(text, resume)
+
+
 BASE: dict[str, Callable[[str], Iterator[Span]]] = dict(
     zip(KINDS, (emails, addresses, cards, phones)))
 
 
 def further(text: str) -> Iterator[tuple[str, int, int]]:
     """Bank account numbers with a valid checksum, and numbers that the context explains."""
-    for found in IBAN.finditer(text):
-        if mod97(found.group().replace(" ", "")):
-            yield "iban", *found.span()
+    for span in accounts(text):
+        yield "iban", *span
     for found in NUMBER.finditer(text):
         start, end = found.span()
         shape = "ssn" if text[start:end].count("-") == 2 else None

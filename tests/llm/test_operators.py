@@ -150,6 +150,16 @@ def test_personal_data_beyond_the_patterns(docs, rows, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize("number", [  # the sample numbers of these countries' formats; nobody's own
+    "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332",
+    "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "CZ65 0800 0000 1920 0014 5399",
+    "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+def test_account_numbers_end_where_their_country_says(number):
+    for text in (f"{number} BIC ABCDEF12", f"{number} EUR 100", f"{number} 2024", number, f"AB12 {number} {number}"):
+        places = [m.span() for m in re.finditer(number, text)]
+        assert [s[1:] for s in personal_data.personal_spans(text) if s[0] == "iban"] == places
+
+
 def test_line_quality_on_held_out_documents(spark, sf001, docs, rows, empty):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     found = line_quality.quality_scores(spark, sf001).join(labels, "doc_id").where("held_out").collect()
