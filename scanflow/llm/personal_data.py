@@ -3,7 +3,7 @@
 Patterns propose spans. Card numbers must pass the Luhn check and bank account
 numbers (IBAN) the mod-97 check. Numbers that have no checksum are scored by
 the words around them: a social security number, passport or bank account
-number is reported only where a word nearby speaks of one.
+number is reported only where a word or phrase nearby speaks of one.
 
 All patterns take time in proportion to the text: none starts anew within a run
 of characters that it has already rejected.
@@ -37,12 +37,12 @@ IBAN_LENGTHS = {country: length for length, countries in {
     32: "LC", 33: "RU"}.items() for country in countries.split()}
 NUMBER = re.compile(r"(?<![A-Za-z0-9-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{0,2}[0-9]{6,12})(?![A-Za-z0-9-])")
 
-# Words that speak of each kind of number, and how much each adds to a span's score.
+# Phrases that speak of each kind of number, and how much each adds to a span's score.
 CONTEXT = {
-    "ssn": {"ssn": 0.6, "social": 0.3, "security": 0.2, "taxpayer": 0.4},
+    "ssn": {"ssn": 0.6, "social": 0.3, "security": 0.2, "taxpayer": 0.6},
     "passport": {"passport": 0.6, "reisepass": 0.6, "passeport": 0.6, "pasaporte": 0.6},
-    "account": {"account": 0.4, "bank": 0.3, "konto": 0.6, "cuenta": 0.4, "compte": 0.4,
-                "routing": 0.4},
+    "account": {"account": 0.4, "account number": 0.2, "bank": 0.3, "konto": 0.6, "cuenta": 0.6,
+                "compte": 0.6, "routing": 0.4, "routing number": 0.2},
 }
 NEARBY = 48
 LEAST_SCORE = 0.8
@@ -121,9 +121,9 @@ def further(text: str) -> Iterator[tuple[str, int, int]]:
     for found in NUMBER.finditer(text):
         start, end = found.span()
         shape = "ssn" if text[start:end].count("-") == 2 else None
-        near = set(re.findall(r"[a-z]+", text[max(0, start - NEARBY):end + NEARBY].lower()))
-        scores = {kind: 0.3 + sum(weight for word, weight in words.items() if word in near)
-                  for kind, words in CONTEXT.items() if (kind == "ssn") == (shape == "ssn")}
+        near = f" {' '.join(re.findall('[a-z]+', text[max(0, start - NEARBY):end + NEARBY].lower()))} "
+        scores = {kind: 0.3 + sum(weight for phrase, weight in phrases.items() if f" {phrase} " in near)
+                  for kind, phrases in CONTEXT.items() if (kind == "ssn") == (shape == "ssn")}
         kind = max(scores, key=scores.get)
         if scores[kind] >= LEAST_SCORE:
             yield kind, start, end

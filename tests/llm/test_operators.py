@@ -160,6 +160,19 @@ def test_account_numbers_end_where_their_country_says(number):
         assert [s[1:] for s in personal_data.personal_spans(text) if s[0] == "iban"] == places
 
 
+@pytest.mark.parametrize("kind, phrase", [
+    ("ssn", "SSN"), ("ssn", "social security"), ("ssn", "taxpayer"), ("passport", "passport"),
+    ("passport", "Reisepass"), ("passport", "passeport"), ("passport", "pasaporte"),
+    ("account", "Account number"), ("account", "bank account"), ("account", "Konto"), ("account", "cuenta"),
+    ("account", "compte"), ("account", "routing number"), (None, "account"), (None, "bank"), (None, "number")])
+def test_one_phrase_nearby_explains_a_number(kind, phrase):
+    # Sample numbers; nobody's own.
+    number = "078-05-1120" if kind == "ssn" else "12345678"
+    start = len(phrase) + 1
+    want = [(kind, start, start + len(number))] if kind else []
+    assert personal_data.personal_spans(f"{phrase} {number}") == want
+
+
 def test_line_quality_on_held_out_documents(spark, sf001, docs, rows, empty):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     found = line_quality.quality_scores(spark, sf001).join(labels, "doc_id").where("held_out").collect()
