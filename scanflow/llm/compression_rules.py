@@ -19,9 +19,12 @@ from scanflow.session import ship_package
 from scanflow.sources.tables import read_table
 
 # For texts of at least so many bytes: least and most compressed size as a share of the text.
-BANDS = [(16_384, 0.15, 0.70), (4_096, 0.18, 0.75), (1_024, 0.22, 0.85), (256, 0.25, 0.95)]
+# The upper limits lie between prose and base64. Prose in English, French, German and Spanish
+# reaches 0.43, 0.48, 0.59, 0.70 and 0.75 in these bands; base64 has 0.75 and more in all of them.
+BANDS = [(16_384, 0.15, 0.62), (4_096, 0.18, 0.65), (1_024, 0.22, 0.70), (512, 0.25, 0.75), (256, 0.25, 0.82)]
 CHUNK = 2_048
-CHUNK_BAND = (0.15, 0.80)
+# Chunks of such prose reach 0.53, of licence texts 0.56, and of base64 0.77.
+CHUNK_BAND = (0.15, 0.67)
 # A text fails when more than this share of its chunks is outside the band.
 CHUNK_SHARE = 0.25
 SYMBOLS = "#*$%&|<>"

@@ -1,5 +1,6 @@
 """The text operators against brute-force versions, on rows made up for these tests."""
 
+import base64
 import os
 import random
 import re
@@ -253,6 +254,19 @@ def test_compression_bands(docs, rows, empty, spark):
     assert compression_rules.quality_rules(empty).count() == 0
 
 
+def test_prose_that_holds_a_long_encoded_stretch_is_rejected(spark):
+    # Invented prose and random bytes.
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choice("etaoinshrdlucm") for _ in range(rng.randint(2, 9))) for _ in range(600)]
+    prose = " ".join(rng.choice(vocabulary) for _ in range(1500))
+    encoded = base64.b64encode(rng.randbytes(9000)).decode()
+    wrapped = "\n".join(encoded[i:i + 64] for i in range(0, 3900, 64))
+    texts = [prose[:4000], prose[:4000] + "\n" + encoded[:8000], wrapped, prose[:700], prose]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = compression_rules.quality_rules(made).orderBy("doc_id").collect()
+    assert [r["kept"] for r in found] == [True, False, False, True, True]
+
+
 def test_secrets_among_lookalikes(spark, docs, empty):
     # All values are hashes of counters, made up for this test.
     value = lambda i: sha256(str(i).encode()).hexdigest()[:40]
