@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from scanflow.llm import byte_pairs
@@ -25,9 +26,10 @@ def library(path):
 
 def test_leftmost_pair_of_lowest_rank_merges_first():
     ranks, made = {(1, 1): 0, (2, 1): 1, (2, 2): 2}, [2, 3, 4]
-    assert byte_pairs.merged([1] * 5, ranks, made) == [2, 3]
-    assert byte_pairs.merged([1] * 3, ranks, made) == [3]
-    assert byte_pairs.merged([1], ranks, made) == [1] and byte_pairs.merged([], ranks, made) == []
+    for count, merged in ((5, [2, 3]), (4, [4]), (3, [3]), (1, [1]), (0, [])):
+        assert byte_pairs.merged([1] * count, ranks, made) == merged
+        row = byte_pairs.Merges(ranks, made).side_by_side(np.array([[1] * count + [-1] * (6 - count)]))[0]
+        assert row[row >= 0].tolist() == merged
 
 
 def test_tokens_equal_the_library_and_give_the_text_back(spark, path, library):
