@@ -4,7 +4,9 @@ Prose compresses to a known share of its size. Text that repeats itself
 compresses much further, and encoded or random data hardly at all. Short texts
 compress less than long ones, so the accepted band depends on the length. The
 whole text is measured, and also each chunk of ``CHUNK`` bytes, which finds long
-repetitive or random stretches in a text that looks ordinary on the whole.
+repetitive or random stretches in a text that looks ordinary on the whole. What
+is left at the end is measured with the bytes before it; a shorter text is one
+chunk, judged by the band of its length.
 """
 
 from __future__ import annotations
@@ -62,13 +64,17 @@ def band(size: int) -> tuple[float, float]:
 
 
 def compression(data: bytes, compress) -> tuple[float, int, int]:
-    """Ratio of the whole, chunks outside the band, chunks. Only full chunks count."""
+    """Ratio of the whole, chunks outside the band, chunks."""
     if not data:
         return 1.0, 0, 0
+    ratio = len(compress(data)) / len(data)
+    if len(data) < CHUNK:
+        low, high = band(len(data))
+        return ratio, int(not low <= ratio <= high), 1
     low, high = CHUNK_BAND
-    chunks = [len(compress(data[i:i + CHUNK])) / CHUNK
-              for i in range(0, len(data) - CHUNK + 1, CHUNK)]
-    return len(compress(data)) / len(data), sum(not low <= r <= high for r in chunks), len(chunks)
+    starts = [*range(0, len(data) - CHUNK + 1, CHUNK), *([len(data) - CHUNK] if len(data) % CHUNK else [])]
+    chunks = [len(compress(data[i:i + CHUNK])) / CHUNK for i in starts]
+    return ratio, sum(not low <= r <= high for r in chunks), len(chunks)
 
 
 def quality_rules(docs: DataFrame, least_words: int = 50, repeated_percent: int = 50) -> DataFrame:

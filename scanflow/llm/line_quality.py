@@ -21,12 +21,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from scanflow.llm.storage import in_slices
 from scanflow.session import ship_package
 from scanflow.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 2000
-# Documents with more lines than this are not taken for training.
-TRAINING_LINES = 100
+# The model learns from stretches of so many lines.
+STRETCH_LINES = 100
 OWN_FEATURES = 10
 FEATURES = 3 * OWN_FEATURES + 1
 
@@ -126,16 +127,24 @@ class LineModel:
 
 def fit_line_model(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
                    rounds: int = 150, rate: float = 0.2, penalty: float = 1e-4) -> LineModel:
-    """Fit by gradient ascent (Adam) on the conditional likelihood of the line labels."""
+    """Fit by gradient ascent (Adam) on the conditional likelihood of the line labels.
+
+    Long documents are cut into stretches of ``STRETCH_LINES``; all lines count.
+    """
     model = LineModel(np.zeros(FEATURES), np.zeros((2, 2)))
     if not documents:
         return model
+    whole, label_of = documents, labels
+    cuts = [(i, start) for i, (_, lengths) in enumerate(whole)
+            for start in range(0, len(lengths), STRETCH_LINES)]
+    documents = [tuple(part[start:start + STRETCH_LINES] for part in whole[i]) for i, start in cuts]
+    labels = label_of[[i for i, _ in cuts]]
     steps = np.array([len(lengths) for _, lengths in documents])
     lines = steps.max()
     inside = np.arange(lines)[None, :] < steps[:, None]
     features = np.concatenate([f for f, _ in documents])
     truth = np.repeat(labels, steps).astype(float)
-    # Each document counts the same, however many lines it has.
+    # Each stretch counts the same, however many lines it has.
     share = 1 / len(documents)
     moved = np.zeros((2, 2))
     for label, count in zip(labels, steps):
@@ -151,7 +160,7 @@ def fit_line_model(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.nd
         values = values + rate * (first / (1 - 0.9 ** turn)) / (
             np.sqrt(second / (1 - 0.99 ** turn)) + 1e-8)
     model = LineModel(values[:FEATURES], values[FEATURES:].reshape(2, 2))
-    model.slope, model.offset = fit_map(model.good_share(documents), labels.astype(float))
+    model.slope, model.offset = fit_map(model.good_share(whole), label_of.astype(float))
     return model
 
 
@@ -182,13 +191,12 @@ def train_line_model(docs: DataFrame, labels: DataFrame,
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             made = [line_features(text) for text in batch["text"]]
-            keep = [len(lengths) <= TRAINING_LINES for _, lengths in made]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "quality": batch["quality"],
                 "features": [f.astype("float32").ravel() for f, _ in made],
-                "lengths": [lengths for _, lengths in made]})[keep]
+                "lengths": [lengths for _, lengths in made]})
 
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality")
@@ -210,7 +218,8 @@ def score_documents(docs: DataFrame, model: LineModel) -> DataFrame:
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series(model.score([line_features(text) for text in batch]))
+            yield pd.concat([pd.Series(model.score([line_features(text) for text in part]), dtype=float)
+                             for part in in_slices([batch])])
 
     return docs.withColumn("score", score(F.coalesce("text", F.lit(""))))
 

@@ -6,7 +6,7 @@ exceeds that is shared again among the others.
 
 Documents are dealt to blocks of about ``block_words`` words within their
 source. Each source draws whole blocks in a permuted order, pass after pass,
-until its target is met; its last block is taken up to the exact word. A
+until its target is met; of its last block, the exact number of words counts. A
 splitting tree then spreads the drawn blocks over the output shards: at each
 node, a multivariate hypergeometric draw halves the block quotas of all sources
 at once, so each shard is a fair sample of the mix with exact totals. Shards
@@ -26,9 +26,9 @@ from scanflow.session import ship_package
 from scanflow.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Before each word but the first: cutting here loses no white space.
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 SMALL_TABLE = 200_000
+# A source has at most so many blocks; those of larger sources have more words.
+SOURCE_BLOCKS = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], multiple: float,
@@ -156,7 +156,8 @@ class Mix:
         """Add the source's columns and the block of each document."""
         sources = self.sources.withColumnRenamed("source", "_source")
         block = F.pmod(F.xxhash64("key", F.lit(self.seed)),
-                       F.ceil(F.greatest("source_size", F.lit(1)) / self.block_words))
+                       F.least(F.ceil(F.greatest("source_size", F.lit(1)) / self.block_words),
+                               F.lit(SOURCE_BLOCKS)))
         return (measured.join(broadcast_if_small(sources, SMALL_TABLE),
                               F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
                 .withColumn("block", block))
@@ -180,24 +181,15 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: the columns of ``docs``, one row for each time a document is taken.
 
-        A source's last document may be cut after a word. Rows are dealt to
-        the shards and lie in random order within them.
+        Documents stay whole, so a source may exceed its target by a part of its
+        last one. Rows are dealt to the shards and lie in random order within them.
         """
-        own = [F.col(f"row.{c}").alias(c) for c in docs.columns]
-        names = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-        drawn = (self.placed(self.measured(docs.select(names, "doc_id", "source", "text")))
+        row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+        drawn = (self.placed(self.measured(docs.select(row, "doc_id", "source", "text")))
                  .withColumn("draw", F.explode("draws")).where("draw.words > 0"))
-        cut = F.col("draw.words") < F.col("size")
-        text = F.when(cut, F.array_join(F.slice(
-            F.split("text", WORD_END), F.lit(1), F.col("draw.words").cast("int")), "")) \
-            .otherwise(F.col("text"))
-        changed = {"text": text.alias("text")}
-        if "n_chars" in docs.columns:
-            changed["n_chars"] = F.when(cut, F.length(text)).otherwise(
-                F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType).alias("n_chars")
         place = [F.col("draw.shard").alias("_shard"),
                  F.xxhash64("key", "draw.pass", F.lit(self.seed)).alias("_place")]
-        return (drawn.select(*[changed.get(c, col) for c, col in zip(docs.columns, own)], *place)
+        return (drawn.select("row.*", *place)
                 .repartition(self.shards, "_shard").sortWithinPartitions("_shard", "_place")
                 .drop("_shard", "_place"))
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scanflow.llm.components import connected_components
-from scanflow.llm.storage import WorkTables, pick_documents, semi_join
+from scanflow.llm.storage import WorkTables, in_slices, pick_documents, semi_join
 from scanflow.session import ship_package
 from scanflow.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         import xxhash
 
         order = borrowing_order()
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingle_hashes(text, size) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"],
@@ -129,7 +129,7 @@ def texts(docs: DataFrame) -> DataFrame:
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``node, shingles`` for the documents in ``wanted`` (``node, digest``)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             yield pd.DataFrame({"digest": batch["digest"],
                                 "shingles": [shingle_hashes(text, size).view("int64")
                                              for text in batch["text"]]})

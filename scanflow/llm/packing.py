@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from scanflow.llm.storage import WorkTables
+from scanflow.llm.storage import WorkTables, in_slices
 from scanflow.session import ship_package
 from scanflow.sources.tables import read_table
 
@@ -32,8 +32,10 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # A hot length is ranked in this many independent parts.
 RANK_PARTS = 256
 # Words remembered between blocks of texts, and the size of a block.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
 BLOCK_BYTES = 4_000_000
+# New words that the model takes at once.
+NEW_WORDS = 10_000
 
 
 class WordIds:
@@ -93,8 +95,8 @@ class WordIds:
                         pc.invert(pc.match_substring(words, "<|")))
         plain, other = words.filter(latin), words.filter(pc.invert(latin))
         ids, sizes = [self.ids], [self.sizes]
-        if len(plain):
-            found = self._latin(plain)
+        for start in range(0, len(plain), NEW_WORDS):
+            found = self._latin(plain.slice(start, NEW_WORDS))
             ids.append(found[0])
             sizes.append(found[1])
         for found in self.tokenizer.encode_batch_fast(other.to_pylist(), add_special_tokens=False):
@@ -159,7 +161,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int,
         encode = word_ids(tokenizer_path)
         names = ["piece", "start", "length", "ids_crc32"]
         types = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-        for batch in batches:
+        for batch in in_slices(batches):
             pieces = [list(cut_pieces(np.append(ids, np.uint32(end_id)), capacity))
                       for ids in encode(batch.column("text"))]
             owner = pa.array(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
@@ -237,8 +239,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
     spark = docs.sparkSession
     work = WorkTables(spark, "packing")
     part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_PARTS)).alias("part")
-    pieces = work.store(tokenised_pieces(docs, tokenizer_path, capacity).select("*", part),
-                        "pieces")
+    tokenised = work.store(tokenised_pieces(docs, tokenizer_path, capacity).select(
+        "*", part, F.monotonically_increasing_id().alias("number")), "pieces")
+    # A full piece is a sequence of its own; these have negative numbers.
+    full = tokenised.where(F.col("length") == capacity).select(
+        "doc_id", "piece", "start", "length", "ids_crc32",
+        (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = tokenised.where(F.col("length") < capacity).drop("number")
     sizes = work.store(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "sizes")
     # At most one row per length.
     histogram = {r["length"]: r["n"] for r in
@@ -256,11 +263,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
         .join(F.broadcast(before), ["length", "part"])
         .withColumn("rank", F.col("before") + F.col("nth")))
     nth = F.col("rank") - F.col("first")
-    return (ranked.join(F.broadcast(plan), "length")
+    placed = (ranked.join(F.broadcast(plan), "length")
             .where("rank >= first and rank < last")
             .select("doc_id", "piece", "start", "length", "ids_crc32",
                     (F.col("sequence") + F.floor(nth / F.col("times"))).alias("sequence_id"),
                     (F.col("base") + nth % F.col("times") * F.col("length")).alias("offset")))
+    return placed.union(full)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,6 +254,21 @@ def test_compression_bands(docs, rows, empty, spark):
     assert compression_rules.quality_rules(empty).count() == 0
 
 
+def test_every_byte_is_in_a_chunk():
+    seen = []
+    compression_rules.compression(bytes(range(256)) * 20, lambda data: seen.append(data) or data[:1000])
+    assert b"".join([*seen[1:3], seen[3][-1024:]]) == bytes(range(256)) * 20
+    assert compression_rules.compression(b"short", lambda data: data * 9)[2] == 1
+
+
+def test_long_documents_train_the_line_model():
+    good, bad = "A line of plain words.\n" * 300, "x9 ## 7$\n" * 300
+    documents = [line_quality.line_features(text) for text in (good, bad, good, bad)]
+    model = line_quality.fit_line_model(documents, np.array([1, 0, 1, 0]))
+    scores = model.score(documents)
+    assert min(scores[::2]) > 0.5 > max(scores[1::2])
+
+
 def test_prose_that_holds_a_long_encoded_stretch_is_rejected(spark):
     # Invented prose and random bytes.
     rng = random.Random(3)
@@ -343,5 +358,10 @@ def test_mix_meets_its_targets(docs, rows, empty):
     assert all(abs(total[n] - target[n]) <= 3 for n in names)
     mixed = mix.documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(r["text"].encode().split()) for r in mixed.collect()) == sum(total.values())
+    # Every document is whole; only a source's last one goes beyond what is taken of it.
+    found, whole = defaultdict(int), {tuple(row) for row in rows}
+    for r in mixed.collect():
+        assert tuple(r) in whole
+        found[r["source"]] += len(r["text"].encode().split())
+    assert all(total[n] <= found[n] < total[n] + 400 for n in names)
     assert mixing.Mix(empty).documents(empty).count() == 0
