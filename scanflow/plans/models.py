@@ -11,6 +11,8 @@ settings. Small results are checkpointed so cached inputs can be released.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -143,20 +145,32 @@ def svm_gamma(spark: SparkSession, data_dir: str) -> DataFrame:
     return SVM.gamma_stats(train)
 
 
-def fitted_svm(spark: SparkSession, data_dir: str, feats: DataFrame | None = None):
-    """The SVM fitted on the train split, calibrated on dev margins, and its saved path."""
-    key = ("svm", data_dir)
+ONE_CLASS_SKIP = "model string, reason string, n_train bigint"
+
+
+def fitted_svm(spark: SparkSession, data_dir: str, feats: DataFrame | None = None,
+               **params) -> tuple[PipelineModel, str]:
+    """Extractor and SVM fitted on the train split, calibrated on dev margins, and their saved path.
+
+    ``params`` are those of :class:`scanflow.operators.svm.KernelSVM`. Raises
+    ``OneClassInput`` for fewer than two classes, after writing that to a table
+    ``skipped`` beside where the model would be.
+    """
+    key = ("svm", data_dir, *sorted(params.items()))
     if key not in _FITTED:
-        feats = feats if feats is not None else cached(hog_table(spark, data_dir))
-        train = feats.where(F.col("split") == "train")
-        gamma = SVM.gamma_stats(train).first()["gamma_scale"]
-        model = SVM.fit_kernel_svm(train, gamma)
-        model.extractor = {"method": "hog", "height": 32, "width": 32}
-        held_out = feats.where(F.col("split") == "dev")
-        SVM.calibrate(model, held_out if not held_out.isEmpty() else train)
-        path = f"{new_work_dir(spark, 'svm')}/model"
-        model.save(spark, path)
-        _FITTED[key] = (model, path)
+        feats = feats if feats is not None else hog_table(spark, data_dir)
+        train, dev = (feats.where(F.col("split") == split) for split in ("train", "dev"))
+        root = new_work_dir(spark, "svm")
+        try:
+            svm = SVM.KernelSVM(**params).fit(train)
+        except SVM.OneClassInput as skipped:
+            spark.createDataFrame([("svm", str(skipped), train.count())], ONE_CLASS_SKIP).write.parquet(
+                f"{root}/skipped")
+            raise
+        svm.calibrate(dev if not dev.isEmpty() else train)
+        model = PipelineModel(stages=[DescriptorExtractor(method="hog"), svm])
+        model.write().overwrite().save(f"{root}/model")
+        _FITTED[key] = (model, f"{root}/model")
     return _FITTED[key]
 
 
@@ -169,29 +183,51 @@ def svm_train(spark: SparkSession, data_dir: str) -> DataFrame:
         feats.unpersist()
         return spark.createDataFrame([], "n_train bigint, n_classes int, gamma double, "
                                          "train_accuracy double")
-    scored = model.transform(train)
-    result = scored.agg(
+    svm = model.stages[-1]
+    result = svm.transform(train).agg(
         F.count(F.lit(1)).alias("n_train"),
         F.countDistinct("label").cast("int").alias("n_classes"),
-        F.lit(model.gamma).alias("gamma"),
+        F.lit(svm.width).alias("gamma"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("train_accuracy"))
     return _done(result, feats)
 
 
 def svm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = fitted_svm(spark, data_dir)
-    test = hog_table(spark, data_dir).where(F.col("split") == "test")
-    return _done(model.transform(test).select("path", "label", "prediction"))
+    """Predictions for the test images; their metrics are written beside the model."""
+    model, path = fitted_svm(spark, data_dir)
+    test = image_table(spark, data_dir).where(F.col("split") == "test")
+    scored = _done(model.transform(test).select("path", "label", "prediction"))
+    M.classification_metrics(scored).write.mode("overwrite").parquet(f"{path}-test-metrics")
+    return scored
 
 
 def svm_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = fitted_svm(spark, data_dir)
     test = hog_table(spark, data_dir).where(F.col("split") == "test")
-    return _done(model.transform(test, with_probability=True).select(
+    return _done(model.stages[-1].with_probabilities().transform(test).select(
         "path", "label", "probability"))
 
 
 def svm_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = cached(hog_table(spark, data_dir))
     model, _ = fitted_svm(spark, data_dir, feats)
-    return _done(_per_split(model.transform(feats)), feats)
+    return _done(_per_split(model.stages[-1].transform(feats)), feats)
+
+
+def svm_kernel_comparison(spark: SparkSession, data_dir: str, C: float = 1.0, degree: int = 3,
+                          gamma: str = "scale") -> DataFrame:
+    """Held-out metrics of the SVM with each kernel; none if there is one class, which is recorded."""
+    feats = cached(hog_table(spark, data_dir))
+    test, parts = feats.where(F.col("split") == "test"), []
+    for kernel in SVM.KERNELS:
+        try:
+            model, _ = fitted_svm(spark, data_dir, feats, kernel=kernel, C=C, degree=degree, gamma=gamma)
+        except SVM.OneClassInput:
+            break
+        parts.append(M.classification_metrics(model.stages[-1].transform(test)).select(
+            F.lit(kernel).alias("kernel"), "n", *M.METRIC_COLUMNS))
+    if not parts:
+        feats.unpersist()
+        return spark.createDataFrame([], "kernel string, n bigint, " + ", ".join(
+            f"{c} double" for c in M.METRIC_COLUMNS))
+    return _done(reduce(DataFrame.unionByName, parts), feats)

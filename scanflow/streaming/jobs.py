@@ -59,17 +59,18 @@ def stream_micro_batches(spark: SparkSession, data_dir: str, interval: float = 5
     """Lines and valid records of each non-empty micro-batch, cut every ``interval`` seconds."""
     t = _tables(spark, "stream_micro_batches")
     S.run_until_idle(spark, data_dir, t, interval=interval, idle_triggers=1)
-    return (landing.read_landed(spark, t.batches)
-            .where(F.col("n_lines") > 0)
-            .select(F.col(B).cast("bigint").alias("batch_id"), "n_lines", "n_records"))
+    counted = lambda df, name: df.groupBy(F.col(B).cast("bigint").alias("batch_id")).agg(
+        F.count(F.lit(1)).alias(name))
+    return (counted(S.lines(spark, t), "n_lines").join(
+        counted(S.records(spark, t), "n_records"), "batch_id", "left")
+        .select("batch_id", "n_lines", F.coalesce("n_records", F.lit(0).cast("bigint")).alias("n_records")))
 
 
 def stream_restart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender: lines, valid records and rejections, after a stop and a resume."""
     t = _tables(spark, "stream_restart_totals")
     S.run(spark, data_dir, t, restarts=2)
-    lines = landing.read_landed(spark, t.lines).groupBy("sender").agg(
-        F.countDistinct("offset").alias("n_lines"))
+    lines = S.lines(spark, t).groupBy("sender").agg(F.count(F.lit(1)).alias("n_lines"))
     recs = S.records(spark, t).groupBy("sender").agg(F.count(F.lit(1)).alias("n_records"))
     rej = S.quarantine(spark, t).groupBy("sender").agg(F.count(F.lit(1)).alias("n_rejected"))
     return (lines.join(recs, "sender", "left").join(rej, "sender", "left")
@@ -78,6 +79,16 @@ def stream_restart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_rejected", F.lit(0)).cast("bigint").alias("n_rejected")))
 
 
+FEATURES = "offset bigint, slot int, label int, features array<double>"
+PREDICTIONS = "offset bigint, slot int, sender string, label int, prediction int"
+
+
+def stored_features(spark: SparkSession, t: S.MessageTables, until: int | None = None) -> DataFrame:
+    """``offset, slot, label, features`` of all records so far, or up to a batch."""
+    return S.standing(spark, t, t.table("features"), FEATURES, until).select(
+        "offset", "slot", "label", "features")
+
+
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """HOG descriptors of every valid record, written per micro-batch."""
     t = _tables(spark, "feature_table_build")
@@ -88,10 +99,7 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
         landing.write_batch(feats, t.table("features"), batch_id)
 
     S.run(spark, data_dir, t, consume)
-    return landing.read_landed(
-        spark, t.table("features"),
-        "offset bigint, slot int, label int, features array<double>").select(
-        "offset", "slot", "label", "features")
+    return stored_features(spark, t)
 
 
 # --- scoring --------------------------------------------------------------
@@ -101,10 +109,8 @@ def _scoring_consumer(spark: SparkSession, t: S.MessageTables, model: PipelineMo
         preds = RF.predict(model, records).select("offset", "slot", "sender", "label",
                                                   "prediction")
         landing.write_batch(preds, t.table("predictions"), batch_id)
-        cm = M.confusion_counts(
-            spark.read.parquet(f"{t.table('predictions')}/{B}={batch_id}"), [])
-        landing.write_batch(cm, t.table("confusion"), batch_id)
-        landing.write_batch(M.metrics_from_confusion(cm), t.table("batch_metrics"), batch_id)
+        scored = spark.read.parquet(f"{t.table('predictions')}/{B}={batch_id}")
+        landing.write_batch(M.classification_metrics(scored), t.table("batch_metrics"), batch_id)
     return consume
 
 
@@ -117,17 +123,13 @@ def _loaded_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, "stream_predict")
     S.run(spark, data_dir, t, _scoring_consumer(spark, t, _loaded_forest(spark, data_dir)))
-    return landing.read_landed(
-        spark, t.table("predictions"),
-        "offset bigint, slot int, sender string, label int, prediction int").select(
+    return S.standing(spark, t, t.table("predictions"), PREDICTIONS).select(
         "offset", "slot", "label", "prediction")
 
 
 def _pooled_report(spark: SparkSession, t: S.MessageTables) -> DataFrame:
-    cm = landing.read_landed(spark, t.table("confusion"),
-                             "label int, prediction int, n bigint, stream_batch bigint")
-    pooled = cm.groupBy("label", "prediction").agg(F.sum("n").alias("n"))
-    return M.metrics_from_confusion(pooled).select("n", *M.METRIC_COLUMNS)
+    scored = S.standing(spark, t, t.table("predictions"), PREDICTIONS)
+    return M.classification_metrics(scored).select("n", *M.METRIC_COLUMNS)
 
 
 def stream_score_report(spark: SparkSession, data_dir: str, interval: float = 1.0,
@@ -149,7 +151,7 @@ def stream_until_idle(spark: SparkSession, data_dir: str, interval: float = 1.0,
     S.run_until_idle(spark, data_dir, t,
                      _scoring_consumer(spark, t, _loaded_forest(spark, data_dir)),
                      interval, idle_triggers)
-    batches = landing.read_landed(spark, t.batches, "n_lines bigint, n_records bigint").count()
+    batches = landing.read_landed(spark, t.lines, f"offset bigint, {B} bigint").select(B).distinct().count()
     report = _pooled_report(spark, t).withColumn("total_batches", F.lit(batches).cast("bigint"))
     report.write.mode("overwrite").parquet(t.table("final_report"))
     return spark.read.parquet(t.table("final_report"))
@@ -190,7 +192,7 @@ def _train_consumer(spark: SparkSession, t: S.MessageTables, kind: str, history:
         feats = hog.transform(records).select("offset", "slot", "label", "features")
         landing.write_batch(feats, t.table("features"), batch_id)
         if history == "all":
-            train = spark.read.parquet(t.table("features")).where(F.col(B) <= batch_id)
+            train = stored_features(spark, t, batch_id)
         else:
             train = spark.read.parquet(f"{t.table('features')}/{B}={batch_id}")
         fit_rows = train.where(F.col("label").isNotNull())
@@ -203,11 +205,9 @@ def _train_consumer(spark: SparkSession, t: S.MessageTables, kind: str, history:
                 skipped = "one_class"
                 scored = None
             else:
-                gamma = SVM.gamma_stats(fit_rows).first()["gamma_scale"]
-                model = SVM.fit_kernel_svm(fit_rows, gamma, key="offset")
-                model.extractor = {"method": "hog", "height": 32, "width": 32}
-                model.save(spark, model_path)
-                scored = model.transform(train)
+                svm = SVM.KernelSVM(keyCol="offset").fit(fit_rows)
+                RF.with_extractor(PipelineModel(stages=[svm]), hog).write().overwrite().save(model_path)
+                scored = svm.transform(train)
         else:
             fitted = RF.fit_any_labels(RF.forest_pipeline(hog, features_only=True), fit_rows,
                                        ["offset", "slot"])
@@ -257,7 +257,7 @@ def stream_train(spark: SparkSession, data_dir: str, model: str = "forest") -> D
 def stream_train_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on every valid record so far after each micro-batch; final size and accuracy."""
     t = _tables(spark, "stream_train_cumulative")
-    S.run(spark, data_dir, t, _train_consumer(spark, t, "forest", "all"))
+    S.run(spark, data_dir, t, _train_consumer(spark, t, "forest", "all"), every_batch=True)
     report = landing.read_landed(spark, t.table("train_report"))
     last = report.agg(F.max(B).alias("b"))
     return (report.join(last, report[B] == last["b"])

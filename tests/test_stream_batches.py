@@ -54,6 +54,28 @@ def test_one_file_per_batch_gives_every_record_once(spark, lines_dir, tmp_dir):
     assert {r["reason"] for r in S.quarantine(spark, tables).collect()} == {"blank", "malformed"}
 
 
+LATE = [
+    rows((1, "late", 50, line([0, 1, 2])), (2, "b", 10, line([2])), (3, "a", 5, "  "), (4, "a", 9, line([1]))),
+    rows((1, "early", 5, line([3])), (2, "b", 10, line([1])), (3, "b", 1, line([2, 2]))),
+    rows((1, "late", 50, line([0, 1, 2])), (4, "b", 2, '{"0": ')),
+]
+
+
+@pytest.mark.parametrize("per_batch", [1, 3])
+def test_differing_copies_give_the_same_result_for_any_cut(spark, tmp_dir, per_batch):
+    for part in LATE:
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/messages.parquet")
+    tables, calls = S.MessageTables(f"{tmp_dir}/work"), []
+    S.run(spark, tmp_dir, tables, lambda records, batch_id: calls.append(batch_id),
+          max_files_per_trigger=per_batch, every_batch=True)
+    assert len(calls) == 4 - per_batch or len(calls) == 1
+    # Line 1 counts by its early copy, line 2 by the smaller of two values received at once.
+    got = sorted((r["offset"], r["sender"], r["slot"], r["label"]) for r in S.records(spark, tables).collect())
+    assert got == [(1, "early", 0, 3), (2, "b", 0, 1), (3, "b", 0, 2), (3, "b", 1, 2)]
+    assert [(r["offset"], r["reason"]) for r in S.quarantine(spark, tables).collect()] == [(4, "malformed")]
+    assert S.lines(spark, tables).count() == 4
+
+
 def test_no_rejected_line_reads_as_an_empty_quarantine(spark, tmp_dir):
     spark.createDataFrame(FILES[0], SCHEMA).write.parquet(f"{tmp_dir}/messages.parquet")
     assert sum(r["n_rejected"] for r in jobs.stream_restart_totals(spark, tmp_dir).collect()) == 0
