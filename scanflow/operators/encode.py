@@ -2,37 +2,68 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, functions as F
 
-from scanflow.functions.pixels import to_channels_first
+from scanflow.functions.pixels import grey_to_rgb, to_channels_first, to_gray
+from scanflow.operators.descriptors import resize_images
+
+
+@dataclass(frozen=True)
+class ImageFormat:
+    """How images are sent: ``rgb`` or ``grey``, their size, and how they get it."""
+    colour: str = "rgb"
+    height: int = 32
+    width: int = 32
+    interpolation: str = "bilinear"
+
+    @property
+    def channels(self) -> int:
+        return 1 if self.colour == "grey" else 3
+
+    def prepare(self, images: DataFrame) -> DataFrame:
+        """``images`` (``height, width, pixels`` in RGB) in this format."""
+        grey = self.colour == "grey"
+        if grey:
+            images = images.withColumn("pixels", grey_to_rgb(to_gray("pixels")))
+        resized = resize_images(images, self.height, self.width, self.interpolation)
+        # The channels of a grey image are equal.
+        return resized.withColumn("pixels", F.filter("pixels", lambda _, i: i % 3 == 0)) if grey else resized
+
+    def as_rgb(self, images: DataFrame) -> DataFrame:
+        """Images in this format with three channels, as descriptors take them."""
+        return images.withColumn("pixels", grey_to_rgb("pixels")) if self.colour == "grey" else images
 
 
 def record_json(pixels: str = "pixels", label: str = "label", height: int = 32,
-                width: int = 32) -> F.Column:
+                width: int = 32, channels: int = 3) -> F.Column:
     """``{"feature-0": v0, ..., "feature-N": vN, "label": l}`` from interleaved pixels.
 
     Values are channel-first (``j = c*h*w + y*w + x``). A map built from two
     arrays keeps their order, so ``to_json`` writes the keys in feature order
     with ``label`` last.
     """
-    n = height * width * 3
+    n = height * width * channels
     keys = F.concat(F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
                                 lambda j: F.concat(F.lit("feature-"), j.cast("string"))),
                     F.array(F.lit("label")))
-    values = F.concat(to_channels_first(pixels, str(height), str(width)),
-                      F.array(F.col(label).cast("int")))
+    planes = F.col(pixels) if channels == 1 else to_channels_first(pixels, str(height), str(width))
+    values = F.concat(planes, F.array(F.col(label).cast("int")))
     return F.to_json(F.map_from_arrays(keys, values))
 
 
 def encode_batches(rows: DataFrame, batch_col: str = "batch_no", slot_col: str = "slot",
-                   pixels: str = "pixels", label: str = "label") -> DataFrame:
+                   pixels: str = "pixels", label: str = "label",
+                   fmt: ImageFormat = ImageFormat()) -> DataFrame:
     """One row per mini-batch: ``batch_no, n_records, value``.
 
     Each group holds at most one batch of rows, so collecting it is bounded
     by the batch size. Slots are sorted numerically before the keys are
     written.
     """
-    recs = rows.select(batch_col, slot_col, record_json(pixels, label).alias("_rec"))
+    recs = rows.select(batch_col, slot_col, record_json(
+        pixels, label, fmt.height, fmt.width, fmt.channels).alias("_rec"))
     grouped = recs.groupBy(batch_col).agg(
         F.array_sort(F.collect_list(F.struct(F.col(slot_col).alias("s"), "_rec"))).alias("_r"))
     body = F.concat_ws(", ", F.transform("_r", lambda e: F.concat(

@@ -10,7 +10,8 @@ from scanflow.sources.images import image_validate as validate_files
 from scanflow.sources.images import decode_images, split_decoded
 from scanflow.functions import pixels as px
 from scanflow.operators.descriptors import resize_images
-from scanflow.sources.tables import read_table
+from scanflow.session import new_work_dir
+from scanflow.sources.tables import read_table, stored_with_refused
 
 
 def image_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +22,8 @@ def class_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "class_catalog")
 
 
-def scan(spark: SparkSession, data_dir: str, keep_columns=()) -> tree.TreeScan:
-    return tree.scan_tree(image_files(spark, data_dir), keep_columns=keep_columns)
+def scan(spark: SparkSession, data_dir: str, keep_columns=(), root: str = tree.ROOT) -> tree.TreeScan:
+    return tree.scan_tree(image_files(spark, data_dir), root, keep_columns=keep_columns)
 
 
 def catalog_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,40 +31,48 @@ def catalog_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.class_index(class_catalog(spark, data_dir))
 
 
-def folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eligible image files as ``(path, split, class_name)``; nested files are quarantined."""
+def tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible image files as ``(path, split, class_name)``."""
     return scan(spark, data_dir).rows
 
 
+def folder_scan(spark: SparkSession, data_dir: str, root: str = tree.ROOT,
+                out_dir: str | None = None) -> DataFrame:
+    """Eligible image files below ``root``; nested ones are reported by path in ``out_dir/refused``."""
+    found = tree.scan_tree(image_files(spark, data_dir), root)
+    found.quarantine.write.mode("overwrite").parquet(f"{out_dir or new_work_dir(spark, 'folder_scan')}/refused")
+    return found.rows
+
+
 def folder_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(spark, data_dir).quarantine
 
 
-def image_file_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tree.image_file_filter(image_files(spark, data_dir))
+def image_file_filter(spark: SparkSession, data_dir: str, root: str = tree.ROOT) -> DataFrame:
+    return tree.image_file_filter(image_files(spark, data_dir), root)
 
 
-def class_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tree.class_from_path(image_files(spark, data_dir))
+def class_from_path(spark: SparkSession, data_dir: str, root: str = tree.ROOT) -> DataFrame:
+    return tree.class_from_path(image_files(spark, data_dir), root)
 
 
 def split_select(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    return tree.split_select(folder_scan(spark, data_dir), split).select("path", "class_name")
+    return tree.split_select(tree_rows(spark, data_dir), split).select("path", "class_name")
 
 
 def class_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue names together with the folder names found in the tree."""
-    return L.class_index(class_catalog(spark, data_dir), folder_scan(spark, data_dir))
+    return L.class_index(class_catalog(spark, data_dir), tree_rows(spark, data_dir))
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = folder_scan(spark, data_dir)
+    rows = tree_rows(spark, data_dir)
     return L.attach_labels(rows, class_index(spark, data_dir)).rows.select(
         "path", "class_name", "label")
 
 
 def _catalog_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = folder_scan(spark, data_dir)
+    rows = tree_rows(spark, data_dir)
     return L.attach_labels(rows, catalog_dictionary(spark, data_dir)).rows
 
 
@@ -78,14 +87,14 @@ def label_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (split, class), per split and in total, via a rollup."""
-    return (folder_scan(spark, data_dir).rollup("split", "class_name")
+    return (tree_rows(spark, data_dir).rollup("split", "class_name")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def class_balance_by_split(spark: SparkSession, data_dir: str,
                            splits=tree.SPLITS) -> DataFrame:
     """Count and share of every catalogue class in each split, zeros included."""
-    counts = (folder_scan(spark, data_dir).groupBy("split", "class_name")
+    counts = (tree_rows(spark, data_dir).groupBy("split", "class_name")
               .agg(F.count(F.lit(1)).alias("n")))
     dictionary = catalog_dictionary(spark, data_dir)
     grid = dictionary.select(F.explode(F.array(*[F.lit(s) for s in splits])).alias("split"),
@@ -109,14 +118,21 @@ def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_images(rows).join(rows.select("path", "split", "class_name"), "path")
 
 
-def image_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def loaded_images(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = scan(spark, data_dir, keep_columns=("content",)).rows
     images, _ = split_decoded(decode_images(rows))
     return images
 
 
+def image_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decoded images; files that do not decode are kept in ``out_dir/refused`` with the reason."""
+    return stored_with_refused(
+        decode_images(scan(spark, data_dir, keep_columns=("content",)).rows), ~F.col("ok"), ["path", "reason"],
+        out_dir or new_work_dir(spark, "image_load")).select("path", "height", "width", "channels", "pixels")
+
+
 def label_none(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.label_none(image_load(spark, data_dir)).select("path", "height", "width", "pixels")
+    return L.label_none(loaded_images(spark, data_dir)).select("path", "height", "width", "pixels")
 
 
 def to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,22 +143,22 @@ def to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_gray(spark: SparkSession, data_dir: str) -> DataFrame:
-    return image_load(spark, data_dir).select(
+    return loaded_images(spark, data_dir).select(
         "path", "height", "width", px.to_gray("pixels").alias("grey"))
 
 
 def resize_nearest(spark: SparkSession, data_dir: str, out_h: int = 32,
                    out_w: int = 32) -> DataFrame:
-    return resize_images(image_load(spark, data_dir), out_h, out_w, "nearest").select(
+    return resize_images(loaded_images(spark, data_dir), out_h, out_w, "nearest").select(
         "path", "pixels")
 
 
 def resize_bilinear(spark: SparkSession, data_dir: str, out_h: int = 32,
                     out_w: int = 32) -> DataFrame:
-    return resize_images(image_load(spark, data_dir), out_h, out_w, "bilinear").select(
+    return resize_images(loaded_images(spark, data_dir), out_h, out_w, "bilinear").select(
         "path", "pixels")
 
 
 def to_channels_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return image_load(spark, data_dir).select(
+    return loaded_images(spark, data_dir).select(
         "path", px.to_channels_first("pixels", "height", "width").alias("chw"))

@@ -11,7 +11,7 @@ from scanflow.operators import labels as L
 from scanflow.operators.descriptors import resize_images
 from scanflow.plans import catalog
 from scanflow.session import new_work_dir
-from scanflow.sources.image_tree import scan_tree
+from scanflow.sources.image_tree import ROOT, scan_tree
 from scanflow.sources.images import decode_images
 from scanflow.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def ingest(spark: SparkSession, data_dir: str) -> Ingested:
                         catalog.catalog_dictionary(spark, data_dir))
 
 
-def ingest_files(files: DataFrame, dictionary: DataFrame, root: str | None = None) -> Ingested:
+def ingest_files(files: DataFrame, dictionary: DataFrame, root: str | None = ROOT) -> Ingested:
     """Eligible files below ``root`` decoded to RGB and labelled by the dictionary (lazy).
 
     Nested files, undecodable files and classes missing from the catalogue go
@@ -64,7 +64,7 @@ def refusals(ingested: Ingested) -> DataFrame:
 
 
 def image_quarantine(spark: SparkSession, data_dir: str,
-                     root: str = "file:/data/chest-scans") -> DataFrame:
+                     root: str = ROOT) -> DataFrame:
     """Every image file of the tree and of the uploads that ingest refuses, and why.
 
     The first reason that applies: ``nested`` below a class folder,

@@ -8,7 +8,7 @@ from scanflow.operators.keypoints import keypoints_top_k
 from scanflow.operators.sift import image_keypoints
 from scanflow.session import new_work_dir
 from scanflow.sources import messages as msg
-from scanflow.sources.tables import read_table
+from scanflow.sources.tables import read_table, stored_with_refused
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +28,25 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed(spark, data_dir).quarantine
 
 
-def messages_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.explode_records(msg.parse_lines(lines(spark, data_dir)))
+def messages_explode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per record; rejected lines are kept in ``out_dir/refused`` with their reason."""
+    exploded = msg.explode_lines(msg.parse_lines(lines(spark, data_dir)))
+    return stored_with_refused(
+        exploded, F.col("slot").isNull(), ["offset", F.col("line_status").alias("reason")],
+        out_dir or new_work_dir(spark, "messages_explode")).select("offset", "slot", "record")
 
 
-def records_to_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed(spark, data_dir).records.select("offset", "slot", "label", "pixels")
 
 
+def records_to_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid records as images; the others are kept in ``out_dir/refused`` with offset and slot."""
+    return stored_with_refused(
+        parsed(spark, data_dir).outcomes, F.col("reason").isNotNull(), ["offset", "slot", "reason"],
+        out_dir or new_work_dir(spark, "records_to_images")).select("offset", "slot", "label", "pixels")
+
+
 def _valid_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed(spark, data_dir).fields.where(F.col("record_status") == "ok")
 
@@ -56,7 +67,7 @@ def label_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records_to_images(spark, data_dir).select(
+    return valid_images(spark, data_dir).select(
         "offset", "slot", F.col("pixels").cast("array<double>").alias("image"), "label")
 
 
@@ -72,7 +83,7 @@ def one_class_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _descriptors(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     from scanflow.operators.descriptors import DescriptorExtractor
     return DescriptorExtractor(method=method).transform(
-        records_to_images(spark, data_dir)).select("offset", "slot", "label", "features")
+        valid_images(spark, data_dir)).select("offset", "slot", "label", "features")
 
 
 def hog_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +115,7 @@ def sift_keypoints(spark: SparkSession, data_dir: str, k: int = 128,
     the vector of their descriptors, padded to ``k``.
     """
     out_dir = out_dir or new_work_dir(spark, "sift_keypoints")
-    images = records_to_images(spark, data_dir).withColumn("path", F.concat_ws("/", "offset", "slot"))
+    images = valid_images(spark, data_dir).withColumn("path", F.concat_ws("/", "offset", "slot"))
     (image_keypoints(images, ("path",)).withColumnRenamed("path", "image_path")
      .write.mode("overwrite").parquet(f"{out_dir}/keypoints"))
     vectors = keypoints_top_k(images, spark.read.parquet(f"{out_dir}/keypoints"), k)

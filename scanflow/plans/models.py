@@ -68,9 +68,12 @@ def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = fitted_forest(spark, data_dir)
+    """Predictions for the test images; their metrics are written beside the model."""
+    model, path = fitted_forest(spark, data_dir)
     test = image_table(spark, data_dir).where(F.col("split") == "test")
-    return _done(RF.predict(model, test).select("path", "label", "prediction"))
+    scored = _done(RF.predict(model, test).select("path", "label", "prediction"))
+    M.classification_metrics(scored).write.mode("overwrite").parquet(f"{path}-test-metrics")
+    return scored
 
 
 def forest_predict_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

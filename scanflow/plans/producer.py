@@ -14,17 +14,17 @@ from scanflow.sources.tables import read_table
 
 
 def shuffle(spark: SparkSession, data_dir: str, seed: int = 42, epoch: int = 0) -> DataFrame:
-    return batching.shuffle(catalog.folder_scan(spark, data_dir), seed, epoch).select("path", "pos")
+    return batching.shuffle(catalog.tree_rows(spark, data_dir), seed, epoch).select("path", "pos")
 
 
 def mini_batches(spark: SparkSession, data_dir: str, batch_size: int = 8) -> DataFrame:
-    return batching.mini_batches(catalog.folder_scan(spark, data_dir), batch_size).select(
+    return batching.mini_batches(catalog.tree_rows(spark, data_dir), batch_size).select(
         "path", "batch_no", "slot")
 
 
 def repeat_epochs(spark: SparkSession, data_dir: str, epochs: int = 2, batch_size: int = 8,
                   seed: int = 42) -> DataFrame:
-    return batching.repeat_epochs(catalog.folder_scan(spark, data_dir), epochs, batch_size,
+    return batching.repeat_epochs(catalog.tree_rows(spark, data_dir), epochs, batch_size,
                                   seed).select("path", F.col("epoch").cast("int"), "batch_no",
                                                "slot")
 
@@ -56,4 +56,4 @@ def producer_folder_to_messages(spark: SparkSession, data_dir: str, split: str =
 
 
 def keypoints_top_k(spark: SparkSession, data_dir: str, k: int = 128) -> DataFrame:
-    return top_k(catalog.folder_scan(spark, data_dir), read_table(spark, data_dir, "keypoints"), k)
+    return top_k(catalog.tree_rows(spark, data_dir), read_table(spark, data_dir, "keypoints"), k)

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 SPLITS = ("train", "dev", "test")
+# Where the tree lies unless a job is told otherwise.
+ROOT = "file:/data/chest-scans"
 
 # File names the loader accepts: ending in png or jpg in any case. There is no
 # dot in the test, so "scanpng" is kept and "a.jpeg" is not.

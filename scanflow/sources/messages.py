@@ -65,13 +65,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("records", parsed).withColumn("line_status", status)
 
 
-def explode_records(parsed: DataFrame, keep=("offset",)) -> DataFrame:
-    """One row per record of each accepted line: ``keep + (slot, record)``."""
+def explode_lines(parsed: DataFrame, keep=("offset",)) -> DataFrame:
+    """``keep + (slot, record, line_status)``: a row per record, and one for each rejected line.
+
+    A line's one row has no slot if it is rejected.
+    """
     # The status is tested inside the projection: as a filter it would be pushed below and
     # parse every line again.
     accepted = F.when(F.col("line_status") == "ok", F.col("records"))
-    return (parsed.select(*keep, F.explode_outer(accepted).alias("slot", "record"))
-            .where(F.col("slot").isNotNull()).withColumn("slot", F.col("slot").cast("int")))
+    return (parsed.select(*keep, "line_status", F.explode_outer(accepted).alias("slot", "record"))
+            .where(F.col("slot").isNotNull() | (F.col("line_status") != "ok"))
+            .select(*keep, F.col("slot").cast("int").alias("slot"), "record", "line_status"))
+
+
+def explode_records(parsed: DataFrame, keep=("offset",)) -> DataFrame:
+    """One row per record of each accepted line: ``keep + (slot, record)``."""
+    return explode_lines(parsed, keep).where(F.col("slot").isNotNull()).drop("line_status")
 
 
 def _feature_entries() -> F.Column:
@@ -87,15 +96,16 @@ def feature_values() -> F.Column:
     return F.transform(F.array_sort(_feature_entries()), lambda e: e["v"])
 
 
-def interleaved_values(side: int = IMAGE_SIDE, channels: int = IMAGE_CHANNELS) -> F.Column:
+def interleaved_values(area: int = IMAGE_SIDE ** 2, channels: int = IMAGE_CHANNELS) -> F.Column:
     """Feature values reordered from channel-first j to interleaved ``(y*w + x)*C + c``.
 
+    ``area`` is the number of pixels of a channel.
+
     One sort on the target index does the reordering, so no value is looked
     up by position (positional lookups would re-evaluate the sorted array).
     """
-    hw = side * side
     keyed = F.transform(_feature_entries(), lambda e: F.struct(
-        ((e["j"] % hw) * channels + F.floor(e["j"] / hw)).cast("int").alias("i"),
+        ((e["j"] % area) * channels + F.floor(e["j"] / area)).cast("int").alias("i"),
         e["v"].alias("v")))
     return F.transform(F.array_sort(keyed), lambda e: e["v"])
 
@@ -117,9 +127,9 @@ def wrap_byte(v: F.Column) -> F.Column:
     return F.pmod(v.try_cast("bigint"), F.lit(256)).cast("int")
 
 
-def record_pixels(wrap: bool = True) -> F.Column:
-    """The record's 32x32 RGB image, interleaved, optionally wrapped to 0-255."""
-    return F.transform(interleaved_values(), wrap_byte if wrap else lambda v: v.try_cast("int"))
+def record_pixels(wrap: bool = True, area: int = IMAGE_SIDE ** 2, channels: int = IMAGE_CHANNELS) -> F.Column:
+    """The record's image, interleaved (32x32 RGB by default), optionally wrapped to 0-255."""
+    return F.transform(interleaved_values(area, channels), wrap_byte if wrap else lambda v: v.try_cast("int"))
 
 
 def record_values(wrap: bool = True) -> F.Column:
@@ -129,21 +139,40 @@ def record_values(wrap: bool = True) -> F.Column:
 
 @dataclass
 class ParsedMessages:
-    """Valid records and every rejection of one set of lines."""
-    records: DataFrame      # offset, slot, label, pixels (+ kept columns)
-    quarantine: DataFrame   # offset, slot, reason (+ kept columns)
+    """One set of lines, parsed. Store ``outcomes`` to have records and rejections from one parse."""
+    outcomes: DataFrame     # kept columns, slot, label, pixels, reason
     fields: DataFrame       # exploded records with values and status
 
+    @property
+    def records(self) -> DataFrame:
+        return valid_records(self.outcomes)
 
-def parse_messages(lines: DataFrame, keep=("offset",)) -> ParsedMessages:
-    """Parse canonical lines into valid image records and a quarantine."""
-    parsed = parse_lines(lines)
-    fields = record_fields(explode_records(parsed, keep))
-    records = fields.where(F.col("record_status") == "ok").select(
-        *keep, "slot", F.col("raw_label").try_cast("int").alias("label"),
-        record_pixels().alias("pixels"))
-    bad_lines = parsed.where(F.col("line_status") != "ok").select(
-        *keep, F.lit(None).cast("int").alias("slot"), F.col("line_status").alias("reason"))
-    bad_records = fields.where(F.col("record_status") != "ok").select(
-        *keep, "slot", F.col("record_status").alias("reason"))
-    return ParsedMessages(records, bad_lines.unionByName(bad_records), fields)
+    @property
+    def quarantine(self) -> DataFrame:
+        return rejections(self.outcomes)
+
+
+def valid_records(outcomes: DataFrame) -> DataFrame:
+    """Kept columns, ``slot, label, pixels``."""
+    return outcomes.where(F.col("reason").isNull()).drop("reason")
+
+
+def rejections(outcomes: DataFrame) -> DataFrame:
+    """Kept columns, ``slot, reason``; a rejected line has no slot."""
+    return outcomes.where(F.col("reason").isNotNull()).drop("label", "pixels")
+
+
+def parse_messages(lines: DataFrame, keep=("offset",), area: int = IMAGE_SIDE ** 2,
+                   channels: int = IMAGE_CHANNELS) -> ParsedMessages:
+    """Parse canonical lines into valid image records and a quarantine.
+
+    ``area`` (pixels of a channel) and ``channels`` say which images the lines hold.
+    """
+    fields = record_fields(explode_lines(parse_lines(lines), keep), area * channels)
+    reason = (F.when(F.col("line_status") != "ok", F.col("line_status"))
+              .when(F.col("record_status") != "ok", F.col("record_status")))
+    good = F.col("record_status") == "ok"
+    outcomes = fields.select(
+        *keep, "slot", F.when(good, F.col("raw_label").try_cast("int")).alias("label"),
+        F.when(good, record_pixels(True, area, channels)).alias("pixels"), reason.alias("reason"))
+    return ParsedMessages(outcomes, fields.where(F.col("slot").isNotNull()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,6 +14,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored_with_refused(outcomes: DataFrame, refused: Column, columns, folder: str) -> DataFrame:
+    """Write ``outcomes`` once to ``folder`` and return the accepted rows.
+
+    The rows that ``refused`` marks are kept in ``folder/refused``, as ``columns``.
+    """
+    spark = outcomes.sparkSession
+    outcomes.withColumn("refused", refused).write.mode("overwrite").parquet(f"{folder}/outcomes")
+    stored = spark.read.parquet(f"{folder}/outcomes")
+    stored.where("refused").select(*columns).write.mode("overwrite").parquet(f"{folder}/refused")
+    return stored.where("not refused").drop("refused")
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
