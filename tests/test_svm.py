@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanflow.operators import metrics as M
 from scanflow.operators import svm
-from scanflow.plans import models
+from scanflow.plans import message_lines, models
 from scanflow.streaming import model_jobs
 
 POINTS = "path long, label int, features array<double>"
@@ -102,6 +102,17 @@ def test_models_trained_on_the_stream_recognise_the_images(spark, images):
     assert min(r["accuracy"] for r in rows.values()) >= 0.85
 
 
+def test_weekly_models_know_only_the_weeks_before(spark, images, tmp_dir):
+    weeks = sorted(model_jobs.weekly_retraining(spark, images, tmp_dir).collect())
+    before = 0
+    for r in weeks:
+        assert r["n_trained"] == before and r["week_start"].weekday() == 0
+        assert (r["accuracy"] is None) == (before == 0)
+        assert r["accuracy"] is None or r["n"] < 50 or before < 300 or r["accuracy"] >= 0.85
+        before += r["n"]
+    assert len(weeks) > 3 and before == message_lines.records_to_images(spark, images).count()
+
+
 def test_uploads_are_named_wherever_they_lie(spark, images):
     scored = model_jobs.score_uploads(spark, images).cache()
     uploads = spark.read.parquet(f"{images}/image_uploads.parquet")
