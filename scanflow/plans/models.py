@@ -46,8 +46,13 @@ def fitted_forest(spark: SparkSession, data_dir: str, method: str = "hog",
     key = ("forest", data_dir, method)
     if key not in _FITTED:
         imgs = images if images is not None else image_table(spark, data_dir)
-        train = imgs.where(F.col("split") == "train")
-        model = RF.fit(RF.forest_pipeline(DescriptorExtractor(method=method)), train, ["path"])
+        extractor = DescriptorExtractor(method=method)
+        # Descriptors are shuffled for the fit, not pixels.
+        train = cached(extractor.transform(imgs.where(F.col("split") == "train"))
+                       .select("path", "label", "features"))
+        model = RF.with_extractor(
+            RF.fit(RF.forest_pipeline(extractor, features_only=True), train, ["path"]), extractor)
+        train.unpersist()
         path = f"{new_work_dir(spark, 'forest-' + method)}/model"
         model.write().overwrite().save(path)
         _FITTED[key] = (model, path)
