@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from scanflow.session import ship_package
-from scanflow.sources.png import PngError, decode_png
+from scanflow.sources.png import PngError, decode_pngs
 
 DECODED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -47,16 +47,14 @@ def _decode_batches(want_pixels: bool, channel_order: str, keep: tuple[str, ...]
                 ok, reason, hs, ws, chans = [], [], [], [], []
                 offsets = [0]
                 chunks = []
-                for data in contents[start:stop]:
-                    try:
-                        h, w, rgb = decode_png(data, want_pixels)
-                    except PngError as exc:
-                        ok.append(False), reason.append(exc.reason)
+                for rgb in decode_pngs(contents[start:stop]):
+                    if isinstance(rgb, PngError):
+                        ok.append(False), reason.append(rgb.reason)
                         hs.append(None), ws.append(None), chans.append(None)
                         offsets.append(offsets[-1])
                         continue
                     ok.append(True), reason.append(None)
-                    hs.append(h), ws.append(w), chans.append(3)
+                    hs.append(rgb.shape[0]), ws.append(rgb.shape[1]), chans.append(3)
                     if want_pixels:
                         flat = (rgb[:, :, ::-1] if channel_order == "bgr" else rgb).reshape(-1)
                         chunks.append(flat)

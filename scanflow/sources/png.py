@@ -1,7 +1,7 @@
 """Decoding PNG bytes to 8-bit RGB with zlib and NumPy.
 
-This is the per-image helper behind :mod:`scanflow.sources.images`; Spark
-partitions the files and calls it inside Arrow batches on the executors.
+This is the helper behind :mod:`scanflow.sources.images`; Spark
+partitions the files and calls it with Arrow batches on the executors.
 Supported: bit depth 8 with colour types grey, grey+alpha, RGB, RGBA and
 palette, all five scanline filters, no interlacing. Other well-formed PNGs are
 reported as ``unsupported``; anything malformed as ``corrupt``; zero bytes as
@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -19,6 +22,8 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Samples per pixel for each PNG colour type.
 CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Pixel rows whose filters are undone at once.
+STACK_BYTES = 8 << 20
 
 
 class PngError(Exception):
@@ -49,68 +54,65 @@ def _chunks(data: bytes):
     raise PngError("corrupt", "no IEND chunk")
 
 
-def _paeth_row(line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    out = [0] * len(line)
-    ln = line.tolist()
-    pv = prev.tolist()
-    for i in range(len(ln)):
-        a = out[i - bpp] if i >= bpp else 0
-        b = pv[i]
-        c = pv[i - bpp] if i >= bpp else 0
-        p = a + b - c
-        pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-        pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-        out[i] = (ln[i] + pred) & 0xFF
-    return np.asarray(out, dtype=np.uint8)
-
-
-def _average_row(line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    out = [0] * len(line)
-    ln = line.tolist()
-    pv = prev.tolist()
-    for i in range(len(ln)):
-        a = out[i - bpp] if i >= bpp else 0
-        out[i] = (ln[i] + ((a + pv[i]) >> 1)) & 0xFF
-    return np.asarray(out, dtype=np.uint8)
-
-
-def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
-    need = height * (stride + 1)
-    if len(raw) < need:
-        raise PngError("corrupt", "image data too short")
-    rows = np.frombuffer(raw, dtype=np.uint8, count=need).reshape(height, stride + 1)
-    kinds = rows[:, 0]
-    if kinds.max(initial=0) > 4:
-        raise PngError("corrupt", "unknown scanline filter")
-    if not kinds.any():
-        return rows[:, 1:]
-    out = np.empty((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(height):
-        kind = kinds[y]
-        line = rows[y, 1:]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = (line.reshape(-1, bpp).astype(np.int64).cumsum(axis=0) & 0xFF
-                   ).astype(np.uint8).reshape(-1)
-        elif kind == 2:
-            cur = line + prev
-        elif kind == 3:
-            cur = _average_row(line, prev, bpp)
-        else:
-            cur = _paeth_row(line, prev, bpp)
-        out[y] = cur
-        prev = out[y]
-    return out
-
-
-def decode_png(data: bytes | None, want_pixels: bool = True):
-    """Decode one PNG.
-
-    Returns ``(height, width, rgb)`` where ``rgb`` is a ``(h, w, 3)`` uint8
-    array (``None`` when ``want_pixels`` is false). Raises :class:`PngError`
-    with reason ``empty``, ``unsupported`` or ``corrupt``.
+@dataclass
+class Scanlines:
+    """One file's inflated pixel rows, each led by its filter's number."""
+    height: int
+    width: int
+    colour: int
+    palette: np.ndarray | None
+    rows: np.ndarray
+
+    @property
+    def samples(self) -> int:
+        return CHANNELS_BY_COLOUR_TYPE[self.colour]
+
+    def rgb(self, pixels: np.ndarray) -> np.ndarray:
+        """``(h, w, samples)`` pixels as ``(h, w, 3)`` colours."""
+        if self.palette is not None:
+            if int(pixels.max(initial=0)) >= len(self.palette):
+                raise PngError("corrupt", "palette index out of range")
+            return self.palette[pixels[:, :, 0]]
+        return np.repeat(pixels[:, :, :1], 3, axis=2) if self.samples < 3 else pixels[:, :, :3]
+
+
+def unfilter(rows: np.ndarray, samples: int) -> np.ndarray:
+    """Undo the scanline filters of ``n`` images of one shape.
+
+    ``rows`` is ``(n, height, 1 + width * samples)``; the result is ``(n, height,
+    width, samples)``. A pixel depends on those to its left, above and above
+    left, so all pixels of an anti-diagonal are restored together, in all images.
+    """
+    n, height, stride = rows.shape
+    width = (stride - 1) // samples
+    coded = rows[:, :, 1:].reshape(n, height, width, samples)
+    if not rows[:, :, 0].any():
+        return coded
+    # A border of zeros above and to the left stands for pixels outside the image.
+    line = width + 1
+    grid = np.zeros((height + 1, line, n, samples), dtype=np.int16)
+    grid[1:, 1:] = coded.transpose(1, 2, 0, 3)
+    cells = grid.reshape(-1, n, samples)
+    kinds = rows[:, :, 0].T[:, :, None]
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
+        first = (top + 1) * line + diagonal - top + 1
+        last = first + (bottom - top) * width
+        here, left, up, corner = (cells[first - back:last - back + 1:width]
+                                  for back in (0, 1, line, line + 1))
+        to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+        to_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left,
+                           np.where(to_up <= to_corner, up, corner))
+        here += np.choose(kinds[top:bottom + 1], (0, left, up, (left + up) >> 1, nearest))
+        here &= 0xFF
+    return grid[1:, 1:].transpose(2, 0, 1, 3).astype(np.uint8)
+
+
+def scanlines(data: bytes | None) -> Scanlines:
+    """The pixel rows of one file, still filtered.
+
+    Raises :class:`PngError` with reason ``empty``, ``unsupported`` or ``corrupt``.
     """
     if not data:
         raise PngError("empty", "no bytes")
@@ -152,69 +154,32 @@ def decode_png(data: bytes | None, want_pixels: bool = True):
         raise PngError("unsupported", f"bit depth {depth}, interlace {interlace}")
     if colour == 3 and (palette is None or len(palette) % 3 or not palette):
         raise PngError("corrupt", "palette image without a valid palette")
-    stride = width * samples
-    pixels = _unfilter(raw, height, stride, samples).reshape(height, width, samples)
-    if colour == 3:
-        table = np.frombuffer(palette, dtype=np.uint8).reshape(-1, 3)
-        if int(pixels.max(initial=0)) >= len(table):
-            raise PngError("corrupt", "palette index out of range")
-        rgb = table[pixels[:, :, 0]] if want_pixels else None
-    elif not want_pixels:
-        rgb = None
-    elif colour in (0, 4):
-        rgb = np.repeat(pixels[:, :, :1], 3, axis=2)
-    else:
-        rgb = pixels[:, :, :3]
-    return height, width, rgb
-
-
-def _crc_chunk(ctype: bytes, body: bytes) -> bytes:
-    return (struct.pack(">I", len(body)) + ctype + body
-            + struct.pack(">I", zlib.crc32(ctype + body)))
-
-
-def encode_png(pixels: np.ndarray, colour: int = None, depth: int = 8,
-               palette: np.ndarray | None = None, filter_type: int = 0) -> bytes:
-    """Encode an array as PNG (used to build test trees and fixtures).
-
-    ``pixels`` is ``(h, w)`` for grey or palette indices, ``(h, w, c)`` with
-    c = 2, 3 or 4 otherwise. ``filter_type`` 0-4 applies that scanline filter
-    to every row.
-    """
-    arr = np.asarray(pixels)
-    if arr.ndim == 2:
-        arr = arr[:, :, None]
-    h, w, c = arr.shape
-    if colour is None:
-        colour = {1: 0, 2: 4, 3: 2, 4: 6}[c]
-    dtype = ">u2" if depth == 16 else np.uint8
-    rows = arr.astype(dtype).reshape(h, -1).view(np.uint8).reshape(h, -1)
-    bpp = max(1, c * depth // 8)
-    out = bytearray()
-    prev = np.zeros(rows.shape[1], dtype=np.int64)
-    for y in range(h):
-        line = rows[y].astype(np.int64)
-        left = np.concatenate([np.zeros(bpp, np.int64), line[:-bpp]])
-        upleft = np.concatenate([np.zeros(bpp, np.int64), prev[:-bpp]])
-        if filter_type == 0:
-            enc = line
-        elif filter_type == 1:
-            enc = line - left
-        elif filter_type == 2:
-            enc = line - prev
-        elif filter_type == 3:
-            enc = line - (left + prev) // 2
-        else:
-            p = left + prev - upleft
-            pa, pb, pc = abs(p - left), abs(p - prev), abs(p - upleft)
-            pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, prev, upleft))
-            enc = line - pred
-        out.append(filter_type)
-        out.extend((enc & 0xFF).astype(np.uint8).tobytes())
-        prev = line
-    body = PNG_SIGNATURE + _crc_chunk(
-        b"IHDR", struct.pack(">IIBBBBB", w, h, depth, colour, 0, 0, 0))
-    if palette is not None:
-        body += _crc_chunk(b"PLTE", np.asarray(palette, np.uint8).tobytes())
-    body += _crc_chunk(b"IDAT", zlib.compress(bytes(out)))
-    return body + _crc_chunk(b"IEND", b"")
+    rows = np.frombuffer(raw, dtype=np.uint8, count=expected).reshape(height, -1)
+    if rows[:, 0].max() > 4:
+        raise PngError("corrupt", "unknown scanline filter")
+    table = np.frombuffer(palette, dtype=np.uint8).reshape(-1, 3) if colour == 3 else None
+    return Scanlines(height, width, colour, table, rows)
+
+
+def decode_pngs(files: Sequence[bytes | None]) -> list[np.ndarray | PngError]:
+    """Each file as a ``(height, width, 3)`` uint8 array, or why it is none."""
+    found: list = []
+    alike = defaultdict(list)
+    for data in files:
+        try:
+            lines = scanlines(data)
+            alike[lines.rows.shape, lines.samples].append(len(found))
+        except PngError as refused:
+            lines = refused
+        found.append(lines)
+    for (shape, samples), places in alike.items():
+        step = max(1, STACK_BYTES // (shape[0] * shape[1]))
+        for start in range(0, len(places), step):
+            stack = places[start:start + step]
+            pixels = unfilter(np.stack([found[place].rows for place in stack]), samples)
+            for place, image in zip(stack, pixels):
+                try:
+                    found[place] = found[place].rgb(image)
+                except PngError as refused:
+                    found[place] = refused
+    return found

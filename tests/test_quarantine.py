@@ -3,7 +3,7 @@
 import numpy as np
 
 from scanflow.plans import images
-from scanflow.sources.png import encode_png
+from tests.png_files import encode_png
 
 
 def test_each_file_is_an_image_or_refused_for_the_first_reason(spark):
