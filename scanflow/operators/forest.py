@@ -53,8 +53,9 @@ def stable_partitions(df: DataFrame, keys, rows: int | None = None,
     return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
-def fit(pipeline: Pipeline, train: DataFrame, keys) -> PipelineModel:
-    return pipeline.fit(stable_partitions(train, keys))
+def fit(pipeline: Pipeline, train: DataFrame, keys,
+        rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> PipelineModel:
+    return pipeline.fit(stable_partitions(train, keys, rows_per_partition=rows_per_partition))
 
 
 def fit_any_labels(pipeline: Pipeline, train: DataFrame, keys, label_col: str = "label") -> PipelineModel:
