@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 SPLITS = ("train", "dev", "test")
 # Where the tree lies unless a job is told otherwise.
@@ -21,6 +21,19 @@ ROOT = "file:/data/chest-scans"
 IMAGE_NAME_PATTERN = r"(?i)(png|jpg)$"
 
 
+def read_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below the folder ``root``, as a listing table has it.
+
+    Returns ``path, modification_time, length, content``. Paths are full URIs:
+    those below ``/data/scans`` start with ``file:/data/scans/``, so pass
+    ``file:/data/scans`` as the root of the tree to other functions. Contents are
+    read only where a job uses them. Spark's file sources pass over empty files, so
+    these have no row, while a listing table may name them.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+            .withColumnRenamed("modificationTime", "modification_time"))
+
+
 def _relative_path(path: Column, root: str | None, splits=SPLITS) -> Column:
     """The part of ``path`` below the root, starting with the split folder.
 
