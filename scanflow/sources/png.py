@@ -3,7 +3,7 @@
 This is the helper behind :mod:`scanflow.sources.images`; Spark
 partitions the files and calls it with Arrow batches on the executors.
 Supported: bit depth 8 with colour types grey, grey+alpha, RGB, RGBA and
-palette, all five scanline filters, no interlacing. Other well-formed PNGs are
+palette, all five scanline filters, interlaced or not. Other well-formed PNGs are
 reported as ``unsupported``; anything malformed as ``corrupt``; zero bytes as
 ``empty``. A file's name never matters, only its bytes.
 """
@@ -22,6 +22,9 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Samples per pixel for each PNG colour type.
 CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Where the passes of an interlaced image start, and their steps: y, x, dy, dx.
+INTERLACED = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
+WHOLE = ((0, 0, 1, 1),)
 # Pixel rows whose filters are undone at once.
 STACK_BYTES = 8 << 20
 
@@ -146,17 +149,31 @@ def scanlines(data: bytes | None) -> Scanlines:
     if not inflater.eof:
         raise PngError("corrupt", "image data stream cut off")
     samples = CHANNELS_BY_COLOUR_TYPE[colour]
-    bits_per_row = width * samples * depth
-    expected = height * ((bits_per_row + 7) // 8 + 1)
-    if len(raw) < expected:
+    # A small image has no pixels in some passes.
+    passes = [(slice(y, None, dy), slice(x, None, dx), len(range(y, height, dy)),
+               (len(range(x, width, dx)) * samples * depth + 7) // 8 + 1)
+              for y, x, dy, dx in (INTERLACED if interlace else WHOLE) if y < height and x < width]
+    if len(raw) < sum(lines * stride for _, _, lines, stride in passes):
         raise PngError("corrupt", "image data too short")
-    if depth != 8 or interlace != 0:
-        raise PngError("unsupported", f"bit depth {depth}, interlace {interlace}")
+    if depth != 8:
+        raise PngError("unsupported", f"bit depth {depth}")
     if colour == 3 and (palette is None or len(palette) % 3 or not palette):
         raise PngError("corrupt", "palette image without a valid palette")
-    rows = np.frombuffer(raw, dtype=np.uint8, count=expected).reshape(height, -1)
-    if rows[:, 0].max() > 4:
-        raise PngError("corrupt", "unknown scanline filter")
+    parts, start = [], 0
+    for _, _, lines, stride in passes:
+        part = np.frombuffer(raw, dtype=np.uint8, count=lines * stride, offset=start).reshape(lines, stride)
+        if part[:, 0].max() > 4:
+            raise PngError("corrupt", "unknown scanline filter")
+        parts.append(part)
+        start += part.size
+    rows = parts[0]
+    if interlace:
+        # The passes are woven into rows that need no filter.
+        rows = np.zeros((height, 1 + width * samples), dtype=np.uint8)
+        pixels = np.empty((height, width, samples), dtype=np.uint8)
+        for (down, across, _, _), part in zip(passes, parts):
+            pixels[down, across] = unfilter(part[None], samples)[0]
+        rows[:, 1:] = pixels.reshape(height, -1)
     table = np.frombuffer(palette, dtype=np.uint8).reshape(-1, 3) if colour == 3 else None
     return Scanlines(height, width, colour, table, rows)
 

@@ -61,3 +61,24 @@ def encode_png(pixels: np.ndarray, colour: int = None, depth: int = 8,
         body += _crc_chunk(b"PLTE", np.asarray(palette, np.uint8).tobytes())
     body += _crc_chunk(b"IDAT", zlib.compress(bytes(out)))
     return body + _crc_chunk(b"IEND", b"")
+
+
+# The pass that brings each pixel of an 8x8 tile of an interlaced image.
+PASSES = np.array([[int(n) for n in row] for row in (
+    "16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777")])
+
+
+def interlaced_png(pixels: np.ndarray, filter_type: int = 0) -> bytes:
+    """An interlaced file of ``(h, w, c)`` pixels, c = 2, 3 or 4."""
+    h, w, c = pixels.shape
+    of_pass = np.tile(PASSES, (h // 8 + 1, w // 8 + 1))[:h, :w]
+    rows = b""
+    for n in range(1, 8):
+        y, x = (np.unique(places) for places in np.nonzero(of_pass == n))
+        if len(y):
+            # A file's only data chunk starts after its signature and header.
+            part = encode_png(pixels[np.ix_(y, x)], filter_type=filter_type)[len(PNG_SIGNATURE) + 25 + 8:]
+            rows += zlib.decompressobj().decompress(part)
+    header = struct.pack(">IIBBBBB", w, h, 8, {2: 4, 3: 2, 4: 6}[c], 0, 0, 1)
+    return (PNG_SIGNATURE + _crc_chunk(b"IHDR", header) + _crc_chunk(b"IDAT", zlib.compress(rows))
+            + _crc_chunk(b"IEND", b""))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from scanflow.sources.png import PngError, decode_pngs
-from tests.png_files import encode_png
+from tests.png_files import encode_png, interlaced_png
 
 
 @pytest.mark.parametrize("filter_type", [0, 1, 2, 3, 4])
@@ -44,3 +44,11 @@ def test_images_of_several_shapes_and_filters_together(monkeypatch):
     files = [encode_png(image, filter_type=rng.integers(0, 5, len(image)).tolist()) for image in images]
     for image, rgb in zip(images, decode_pngs(files), strict=True):
         assert (rgb == image[:, :, :3]).all()
+
+
+@pytest.mark.parametrize("shape", [(1, 1, 3), (3, 2, 4), (8, 8, 3), (13, 21, 3), (5, 1, 2)])
+def test_interlaced(shape):
+    image = np.random.default_rng(5).integers(0, 256, shape, dtype=np.uint8)
+    want = image[:, :, :3] if shape[2] > 2 else np.repeat(image[:, :, :1], 3, 2)
+    files = [interlaced_png(image, kind) for kind in range(5)]
+    assert all((rgb == want).all() for rgb in decode_pngs(files))
