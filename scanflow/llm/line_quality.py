@@ -21,8 +21,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scanflow.llm.storage import in_slices
 from scanflow.session import ship_package
+from scanflow.slices import in_slices
 from scanflow.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 2000

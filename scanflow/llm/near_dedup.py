@@ -27,8 +27,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scanflow.llm.components import connected_components
-from scanflow.llm.storage import WorkTables, in_slices, pick_documents, semi_join
+from scanflow.llm.storage import WorkTables, pick_documents, semi_join
 from scanflow.session import ship_package
+from scanflow.slices import in_slices
 from scanflow.sources.tables import read_table
 
 REGISTERS = 128

@@ -24,8 +24,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from scanflow.llm.storage import WorkTables, in_slices
+from scanflow.llm.storage import WorkTables
 from scanflow.session import ship_package
+from scanflow.slices import in_slices
 from scanflow.sources.tables import read_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
