@@ -75,9 +75,15 @@ def stretches(data: bytes) -> tuple[np.ndarray, ...]:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
-                       F.xxhash64(text).alias("text_key"), text.cast("binary").alias("data"))
+    """``doc_id, doc, text_key, data``; ``doc`` and ``text_key`` name a text.
+
+    The key is left at 0 where ids are unique: every stretch carries it through a
+    shuffle, and hashes do not compress.
+    """
+    text, doc = F.coalesce("text", F.lit("")), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))
+    unique = docs.groupBy(doc.alias("doc")).count().where("count > 1").isEmpty()
+    return docs.select("doc_id", doc.alias("doc"), (F.lit(0).cast("long") if unique else F.xxhash64(text)).alias(
+        "text_key"), text.cast("binary").alias("data"))
 
 
 def _all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +175,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
              .union(work.store(strings, "strings"))
              .groupBy("doc", "text_key").agg(F.collect_set(F.struct("first", (
                  F.col("first") + F.col("strings") + (LENGTH - 1)).alias("stop"))).alias("spans")))
-    return (source.join(work.store(spans, "spans"), ["doc", "text_key"], "left")
+    spans = work.store(spans, "spans")
+    work.drop("shared")
+    work.drop("strings")
+    return (source.join(spans, ["doc", "text_key"], "left")
             .select("doc_id", "data", "spans")
             .mapInPandas(_without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                                          "kept_sha256 string, kept binary"))

@@ -14,6 +14,7 @@ import pytest
 
 from scanflow.llm import (compression_rules, exact_dedup, line_quality, mixing, near_dedup, packing,
                           personal_data, repeated_passages, secret_scan, sharding)
+from scanflow.llm.storage import WorkTables
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, row string"
 LAST = 2 ** 63 - 1
@@ -121,6 +122,14 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    stored = WorkTables(spark, "shuffled").store(spark.range(1000).repartition(7, "id"), "ids")
+    assert disk.getAllFiles().size() <= before
+    assert stored.count() == 1000
+
+
 PATTERNS = {  # the plain patterns, with what a match must satisfy
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
