@@ -13,7 +13,7 @@ from scanflow.operators.descriptors import ArrayToVector, DescriptorExtractor
 
 # MLlib's deepest allowed tree; stands in for "grow until pure".
 MAX_TREE_DEPTH = 30
-ROWS_PER_TRAINING_PARTITION = 50_000
+ROWS_PER_TRAINING_PARTITION = 2_500
 
 
 def forest_pipeline(extractor=None, num_trees: int = 100, max_depth: int = MAX_TREE_DEPTH,
