@@ -3,11 +3,14 @@
 import glob
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
+from scanflow.operators import forest
 from scanflow.operators.descriptors import map_images, resize_images
-from scanflow.slices import SLICE_IMAGES
+from scanflow.operators.svm import KernelSVMModel
+from scanflow.slices import SLICE_IMAGES, SLICE_ROWS
 from scanflow.sources.images import FILES_PER_TASK, decode_images
 from scanflow.sources.tables import stored_with_refused
 
@@ -39,3 +42,17 @@ def test_kernels_get_slices_of_a_batch(spark):
     assert {r["n"][0] for r in sizes.select("n").distinct().collect()} == {float(SLICE_IMAGES), 9.0}
     same = resize_images(table.withColumns({"height": F.lit(4), "width": F.lit(4)}), 4, 4, "nearest", output_col="copy")
     assert same.where("copy = pixels").count() == 2 * SLICE_IMAGES + 9
+
+
+def test_large_forests_are_fitted_by_several_tasks(spark):
+    assert forest.stable_partitions(spark.range(6000), ["id"]).select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_the_svm_maps_slices_of_a_batch(spark):
+    model = KernelSVMModel()
+    model.landmark_rows = np.zeros((1, 2))
+    rows = spark.range(0, SLICE_ROWS + 9, 1, 1).select(F.array(F.lit(1.0), F.lit(2.0)).alias("features"))
+    # Batches of the test session hold 1024 rows.
+    sizes = model._stage(rows, T.StructType([T.StructField("n", T.IntegerType())]),
+                         lambda batch, x: pa.RecordBatch.from_arrays([pa.array([len(x)], pa.int32())], names=["n"]))
+    assert sorted(r["n"] for r in sizes.collect()) == [9, SLICE_ROWS]
