@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from scanflow.functions.pixels import grey_to_rgb, to_channels_first, to_gray
-from scanflow.operators.descriptors import resize_images
+from scanflow.functions.pixels import grey_to_rgb, to_channels_first
+from scanflow.operators import kernels as K
 
 
 @dataclass(frozen=True)
@@ -22,14 +23,12 @@ class ImageFormat:
     def channels(self) -> int:
         return 1 if self.colour == "grey" else 3
 
-    def prepare(self, images: DataFrame) -> DataFrame:
-        """``images`` (``height, width, pixels`` in RGB) in this format."""
-        grey = self.colour == "grey"
-        if grey:
-            images = images.withColumn("pixels", grey_to_rgb(to_gray("pixels")))
-        resized = resize_images(images, self.height, self.width, self.interpolation)
-        # The channels of a grey image are equal.
-        return resized.withColumn("pixels", F.filter("pixels", lambda _, i: i % 3 == 0)) if grey else resized
+    def prepare(self, stack: np.ndarray) -> np.ndarray:
+        """``(n, height, width, 3)`` RGB images in this format; grey ones have one channel."""
+        if self.colour == "grey":
+            stack = K.grey(stack)[..., None]
+        resize = K.resize_bilinear if self.interpolation == "bilinear" else K.resize_nearest
+        return resize(stack, self.height, self.width)
 
     def as_rgb(self, images: DataFrame) -> DataFrame:
         """Images in this format with three channels, as descriptors take them."""

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scanflow.operators import batching, encode
-from scanflow.operators.descriptors import resize_images
 from scanflow.operators.keypoints import keypoints_top_k as top_k
 from scanflow.plans import catalog
-from scanflow.plans.images import ingest
+from scanflow.plans.images import ingest, resized_images
 from scanflow.session import new_work_dir
 from scanflow.sources.tables import read_table
 
@@ -30,8 +29,7 @@ def repeat_epochs(spark: SparkSession, data_dir: str, epochs: int = 2, batch_siz
 
 
 def _resized_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    images = ingest(spark, data_dir).images.where(F.col("split") == split)
-    return resize_images(images, 32, 32, "bilinear").select("path", "label", "pixels")
+    return resized_images(spark, data_dir).where(F.col("split") == split).select("path", "label", "pixels")
 
 
 def messages_encode(spark: SparkSession, data_dir: str, batch_size: int = 8) -> DataFrame:

@@ -24,8 +24,8 @@ def send_images(spark: SparkSession, data_dir: str, work: str, fmt: encode.Image
     Returns the folder of the lines, which has a folder ``split=<name>`` for each
     split. The images as sent and the paths of refused files are kept beside it.
     """
-    ingested = ingest(spark, data_dir)
-    fmt.prepare(ingested.images).select("path", "split", "label", "pixels").write.partitionBy("split").parquet(
+    ingested = ingest(spark, data_dir, fmt.prepare)
+    ingested.images.select("path", "split", "label", "pixels").write.partitionBy("split").parquet(
         f"{work}/sent")
     ingested.quarantine.write.parquet(f"{work}/refused")
     sent = spark.read.schema("path string, label int, pixels array<int>, split string").parquet(f"{work}/sent")

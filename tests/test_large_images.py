@@ -10,6 +10,7 @@ from pyspark.sql import functions as F, types as T
 from scanflow.operators import forest
 from scanflow.operators.descriptors import map_images, resize_images
 from scanflow.operators.svm import KernelSVMModel
+from scanflow.plans.images import ingest, resized_images
 from scanflow.slices import SLICE_IMAGES, SLICE_ROWS
 from scanflow.sources.images import FILES_PER_TASK, decode_images
 from scanflow.sources.tables import stored_with_refused
@@ -56,3 +57,13 @@ def test_the_svm_maps_slices_of_a_batch(spark):
     sizes = model._stage(rows, T.StructType([T.StructField("n", T.IntegerType())]),
                          lambda batch, x: pa.RecordBatch.from_arrays([pa.array([len(x)], pa.int32())], names=["n"]))
     assert sorted(r["n"] for r in sizes.collect()) == [9, SLICE_ROWS]
+
+
+def test_images_are_resized_by_the_worker_that_decodes_them(spark, sf001):
+    resized = resized_images(spark, sf001, 16)
+    plan = resized._jdf.queryExecution().executedPlan().toString()
+    # The plan also lists each node again with its details.
+    assert plan.count("MapInArrow") == ingest(spark, sf001).images._jdf.queryExecution().executedPlan().toString().count(
+        "MapInArrow")
+    apart = resize_images(ingest(spark, sf001).images, 16, 16)
+    assert resized.exceptAll(apart).isEmpty() and apart.exceptAll(resized).isEmpty()
