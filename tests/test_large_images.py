@@ -67,3 +67,15 @@ def test_images_are_resized_by_the_worker_that_decodes_them(spark, sf001):
         "MapInArrow")
     apart = resize_images(ingest(spark, sf001).images, 16, 16)
     assert resized.exceptAll(apart).isEmpty() and apart.exceptAll(resized).isEmpty()
+
+
+def test_python_workers_get_small_batches(spark):
+    table = images(spark, 1000, 64)
+    described = map_images(table, "pixels", "n", 64, 64, lambda stack: np.ones((len(stack), 1)))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    assert described.count() == 1000
+    assert table.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] <= 9 << 20
