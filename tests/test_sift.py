@@ -29,6 +29,17 @@ def test_a_plain_image_has_no_keypoints():
     assert len(image) == len(values) == len(octave) == len(descriptors) == 0
 
 
+def test_extremes_are_compared_with_all_26_neighbours():
+    change = np.random.default_rng(5).integers(-3, 4, (4, 5, 9, 8)) / 3
+    expected = []
+    for image, level, row, column in np.argwhere(np.ones((4, 3, 7, 6))) + [0, 1, 1, 1]:
+        value = change[image, level, row, column]
+        around = change[image, level - 1:level + 2, row - 1:row + 2, column - 1:column + 2]
+        if value and value == (around.max() if value > 0 else around.min()):
+            expected.append([image, level, row, column])
+    assert expected and sift._extremes(change).tolist() == expected
+
+
 def test_descriptors_turn_with_the_image():
     picture = blob(12, 13, 2.5) + blob(19, 15, 1.5) / 2 + blob(14, 20, 2.0) / 3
     picture = picture * 255 / picture.max()
